@@ -12,10 +12,22 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.operators import validation
+from crumbline.functions import geo
+from crumbline.operators import (
+    geojson,
+    lateness,
+    messages,
+    publish,
+    redundancy,
+    reports,
+    speed,
+    stop_reports,
+    stops,
+    validation,
+)
 from crumbline.plans.inputs import Inputs
 from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS, TRIP_COLUMNS
-from crumbline.sources import crumbs, pages
+from crumbline.sources import crumbs, dumps
 
 # Default map box of the speed queries: longitude and latitude bounds, inclusive.
 DEFAULT_BOX = (-122.70, -122.60, 45.45, 45.55)
@@ -104,3 +116,259 @@ def speeds_in_area(spark: SparkSession, root: str,
     if end is not None:
         rows = rows.where(F.col("tstamp") < F.lit(end).cast("timestamp_ntz"))
     return rows.select("longitude", "latitude", "speed")
+
+
+def area_speed_map(spark: SparkSession, root: str,
+                   box: tuple[float, float, float, float] = DEFAULT_BOX) -> DataFrame:
+    """One GeoJSON speed map of the finite-speed breadcrumbs inside a map box."""
+    return geojson.point_collection(speeds_in_area(spark, root, box))
+
+
+def trip_trace(spark: SparkSession, root: str, route_id: int | None = None,
+               direction: str | None = None, first_date: dt.date | None = None,
+               last_date: dt.date | None = None) -> DataFrame:
+    """Breadcrumb path with speeds of the trips of a route, ordered by trip and time.
+
+    ``route_id`` selects the route; without it every trip found in the trip table is
+    traced. ``direction`` and the inclusive date range narrow the selection.
+    """
+    inputs = Inputs(spark, root)
+    chosen = inputs.trips
+    if route_id is not None:
+        chosen = chosen.where(F.col("route_id") == route_id)
+    if direction is not None:
+        chosen = chosen.where(F.col("direction") == direction)
+    rows = inputs.breadcrumbs.join(chosen.select("trip_id"), "trip_id", "left_semi")
+    if first_date is not None:
+        rows = rows.where(F.to_date("tstamp") >= F.lit(first_date))
+    if last_date is not None:
+        rows = rows.where(F.to_date("tstamp") <= F.lit(last_date))
+    return rows.select("trip_id", "tstamp", "longitude", "latitude", "speed").orderBy(
+        "trip_id", "tstamp")
+
+
+def route_speed_maps(spark: SparkSession, root: str) -> DataFrame:
+    """One GeoJSON speed map per route with a known route id."""
+    inputs = Inputs(spark, root)
+    rows = reports.routed_speeds(inputs.breadcrumbs, inputs.trips)
+    return geojson.point_collection(rows, ["route_id"])
+
+
+# Dumps --------------------------------------------------------------------------
+
+def result_dump_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Longitude, latitude and speed rows of the saved pipe-separated dumps."""
+    return dumps.result_dump_scan(Inputs(spark, root).table("speed_dumps"))
+
+
+def geojson_export(spark: SparkSession, root: str, whole_speeds_only: bool = False) -> DataFrame:
+    """One GeoJSON speed map per saved dump, features in line order."""
+    lines = Inputs(spark, root).table("speed_dumps")
+    return geojson.dump_collections(
+        dumps.dump_points(lines), lines.select("dump_name").distinct(), whole_speeds_only)
+
+
+# Trip reports -------------------------------------------------------------------
+
+def trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-trip point count, time span, speed statistics and implausible speed counts."""
+    return reports.trip_summary(Inputs(spark, root).breadcrumbs)
+
+
+def trip_endpoints(spark: SparkSession, root: str) -> DataFrame:
+    """First and last breadcrumb position and time of every trip."""
+    return reports.trip_endpoints(Inputs(spark, root).breadcrumbs)
+
+
+def implausible_speed_points(spark: SparkSession, root: str) -> DataFrame:
+    """Breadcrumb rows with an infinite, negative or too high speed."""
+    return reports.implausible_speed_points(Inputs(spark, root).breadcrumbs)
+
+
+def trip_gps_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps of more than two minutes between consecutive breadcrumbs of a trip."""
+    return reports.trip_gps_gaps(Inputs(spark, root).breadcrumbs)
+
+
+def trip_dwell_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes where a trip's bus stood still for at least thirty seconds."""
+    return reports.trip_dwell_episodes(Inputs(spark, root).breadcrumbs)
+
+
+def trip_distance_check(spark: SparkSession, root: str) -> DataFrame:
+    """GPS path length against the distance counter, per trip."""
+    return reports.trip_distance_check(Inputs(spark, root).valid)
+
+
+def speed_grid_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Speed heat map: count and mean, minimum and maximum speed per grid cell."""
+    return reports.speed_grid_cells(Inputs(spark, root).breadcrumbs)
+
+
+def grid_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile speed per grid cell."""
+    return reports.grid_speed_quantiles(Inputs(spark, root).breadcrumbs)
+
+
+def distinct_vehicles_per_cell(spark: SparkSession, root: str) -> DataFrame:
+    """Records and approximate distinct vehicles per grid cell."""
+    return reports.distinct_vehicles_per_cell(Inputs(spark, root).valid)
+
+
+def route_hourly_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Mean speed per route, direction and hour of day."""
+    inputs = Inputs(spark, root)
+    return reports.route_hourly_speed(inputs.breadcrumbs, inputs.trips)
+
+
+def route_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile speed per route and direction."""
+    inputs = Inputs(spark, root)
+    return reports.route_speed_quantiles(inputs.breadcrumbs, inputs.trips)
+
+
+def trip_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile trip duration per route."""
+    inputs = Inputs(spark, root)
+    return reports.trip_duration_quantiles(reports.trip_summary(inputs.breadcrumbs),
+                                           inputs.trips)
+
+
+def fastest_trips_per_route(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Top ``k`` trips per route by mean speed."""
+    inputs = Inputs(spark, root)
+    return reports.fastest_trips_per_route(reports.trip_summary(inputs.breadcrumbs),
+                                           inputs.trips, k)
+
+
+def daily_service_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Trips run, vehicles used and breadcrumbs recorded per service day and route."""
+    inputs = Inputs(spark, root)
+    return reports.daily_service_summary(reports.trip_summary(inputs.breadcrumbs),
+                                         inputs.trips)
+
+
+def trip_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Trips of the breadcrumbs and of the trip table, with placeholders flagged."""
+    inputs = Inputs(spark, root)
+    return reports.trip_reconciliation(inputs.breadcrumbs, inputs.trips)
+
+
+def vehicle_daily_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance per vehicle and service day from the trips' distance counters."""
+    return reports.vehicle_daily_distance(Inputs(spark, root).valid)
+
+
+def vehicle_latest_position(spark: SparkSession, root: str) -> DataFrame:
+    """Each vehicle's latest valid breadcrumb."""
+    return reports.vehicle_latest_position(Inputs(spark, root).valid)
+
+
+def silent_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """Roster vehicles without a valid breadcrumb on a service day."""
+    inputs = Inputs(spark, root)
+    return reports.silent_vehicles(inputs.roster, inputs.valid)
+
+
+def seconds_to_clock(spark: SparkSession, root: str) -> DataFrame:
+    """Clock parts of every distinct ``ACT_TIME`` of the valid records."""
+    return reports.seconds_to_clock_table(Inputs(spark, root).valid)
+
+
+def speed_color(spark: SparkSession, root: str) -> DataFrame:
+    """Map colour of every distinct finite breadcrumb speed."""
+    speeds = reports.finite_speeds(Inputs(spark, root).breadcrumbs).select("speed").distinct()
+    color = geo.speed_color(F.col("speed"))
+    return speeds.select("speed", color.alias("c")).select("speed", "c.red", "c.green", "c.blue")
+
+
+def drop_redundant_breadcrumbs(spark: SparkSession, root: str) -> DataFrame:
+    """One valid record per vehicle, service day and second."""
+    return redundancy.drop_redundant(Inputs(spark, root).valid)
+
+
+def service_day_reprocess(spark: SparkSession, root: str,
+                          dates: list[dt.date] | None = None) -> DataFrame:
+    """Breadcrumb rows of the chosen service days, speeds computed over whole trips."""
+    rows = speed.breadcrumb_rows(Inputs(spark, root).valid, with_service_date=True)
+    if dates is not None:
+        rows = rows.where(F.col("service_date").isin(list(dates)))
+    return rows
+
+
+# Trips and stop events ----------------------------------------------------------
+
+def placeholder_trip_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table with placeholder rows replaced by stop-event data where it exists."""
+    inputs = Inputs(spark, root)
+    return stops.repair_placeholders(inputs.trips, inputs.stop_trip_candidates).select(
+        *TRIP_COLUMNS)
+
+
+def trip_conflict_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stop-event trips dropped as ambiguous, per day directory."""
+    return stops.trip_conflicts(Inputs(spark, root).stop_rows)
+
+
+def stop_arrival_timestamp(spark: SparkSession, root: str) -> DataFrame:
+    """Arrival timestamp of every stop row."""
+    return stop_reports.stop_arrival_timestamps(Inputs(spark, root).stop_rows)
+
+
+def headway_by_stop(spark: SparkSession, root: str) -> DataFrame:
+    """Headways between bus arrivals per stop, route, direction and day."""
+    return stop_reports.headway_by_stop(Inputs(spark, root).stop_rows)
+
+
+def stop_dwell_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Mean dwell and passenger totals per stop location."""
+    return stop_reports.stop_dwell_by_location(Inputs(spark, root).stop_rows)
+
+
+def route_daily_boardings(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, boardings and alightings per route and day."""
+    return stop_reports.route_daily_boardings(Inputs(spark, root).stop_rows)
+
+
+# Message streams ----------------------------------------------------------------
+
+def message_decode_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of either feed whose payload cannot be decoded."""
+    inputs = Inputs(spark, root)
+    return messages.message_decode_failures(inputs.table("crumb_messages"),
+                                            inputs.table("stop_messages"))
+
+
+def duplicate_message_report(spark: SparkSession, root: str) -> DataFrame:
+    """Redelivered and republished breadcrumb messages per arrival day."""
+    return messages.duplicate_message_report(Inputs(spark, root).table("crumb_messages"))
+
+
+def feed_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Breadcrumb messages and payload bytes per hour of arrival."""
+    return messages.feed_volume_hourly(Inputs(spark, root).table("crumb_messages"))
+
+
+def late_breadcrumb_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late valid breadcrumb messages arrive, per service day."""
+    inputs = Inputs(spark, root)
+    checked = validation.validate(crumbs.message_records(inputs.table("crumb_messages")),
+                                  inputs.roster)
+    return lateness.late_breadcrumb_report(validation.valid_records(checked))
+
+
+# Publishing and compaction ------------------------------------------------------
+
+def breadcrumb_publish(spark: SparkSession, root: str) -> DataFrame:
+    """One breadcrumb-stream message per element of each fetched feed body."""
+    return publish.breadcrumb_messages(Inputs(spark, root).table("crumb_files"))
+
+
+def stop_publish(spark: SparkSession, root: str) -> DataFrame:
+    """One doubly encoded stop-stream message per accepted stop page."""
+    return publish.stop_messages_from_rows(Inputs(spark, root).stop_rows)
+
+
+def daily_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Every breadcrumb object of the fetched files, typed, with its day directory."""
+    return publish.compacted_days(Inputs(spark, root).table("crumb_files"))

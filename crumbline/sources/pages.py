@@ -135,15 +135,19 @@ def stop_event_rows(pages: DataFrame) -> DataFrame:
             "page_date",
             (F.col("table_pos") + 1).cast("int").alias("table_no"),
             F.get(F.col("headings"), F.col("table_pos")).alias("trip_id"),
-            F.regexp_extract_all(F.col("table_html"),
-                                 F.lit(_element_pattern("tr")), 1).alias("rows"),
+            # Cells are split out per row here, before the rows are exploded, so the
+            # per-row map below reads ready arrays instead of re-parsing the row.
+            F.transform(
+                F.regexp_extract_all(F.col("table_html"), F.lit(_element_pattern("tr")), 1),
+                _cells,
+            ).alias("rows"),
         )
     )
     return (
         tables.select(
             "page_id", "day_dir", "page_date", "table_no", "trip_id",
-            _cells(F.get(F.col("rows"), 0)).alias("header"),
-            F.posexplode(F.col("rows")).alias("row_pos", "row_html"),
+            F.get(F.col("rows"), 0).alias("header"),
+            F.posexplode(F.col("rows")).alias("row_pos", "row_cells"),
         )
         .where(F.col("row_pos") >= 1)
         .select(
@@ -153,6 +157,6 @@ def stop_event_rows(pages: DataFrame) -> DataFrame:
             "table_no",
             F.col("row_pos").cast("int").alias("row_no"),
             "trip_id",
-            _row_map(F.col("header"), _cells(F.col("row_html"))).alias("cells"),
+            _row_map(F.col("header"), F.col("row_cells")).alias("cells"),
         )
     )
