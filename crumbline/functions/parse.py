@@ -8,10 +8,16 @@ values without raising, so a malformed value only nulls its own field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.schemas import CRUMB_FIELDS, DOUBLE_FIELDS, INTEGER_FIELDS
+from crumbline.schemas import (
+    CRUMB_FIELDS,
+    CRUMB_TEXT_SCHEMA,
+    CRUMB_TYPED_SCHEMA,
+    DOUBLE_FIELDS,
+    INTEGER_FIELDS,
+)
 
 # Text the JSON reader produces for the bare non-numeric number tokens.
 _BARE_SPECIAL = r'^"(NaN|Infinity|-Infinity)"$'
@@ -61,11 +67,76 @@ def typed_crumb_columns(record: Column) -> list[Column]:
     return columns
 
 
+def _wrapped_in(text: Column, first: str, last: str) -> Column:
+    # The plain prefix and suffix test settles almost every row; only text with
+    # surrounding white space goes through the (much slower) regular expression.
+    pattern = rf"^\s*\{first}[\s\S]*\{last}\s*$"
+    return F.coalesce(
+        F.when(text.startswith(first) & text.endswith(last), F.lit(True))
+        .otherwise(text.rlike(pattern)),
+        F.lit(False),
+    )
+
+
 def is_json_object_text(text: Column) -> Column:
-    """True when trimmed text starts with ``{`` and ends with ``}``."""
-    return F.coalesce(text.rlike(r"^\s*\{[\s\S]*\}\s*$"), F.lit(False))
+    """True when the text, white space trimmed, starts with ``{`` and ends with ``}``."""
+    return _wrapped_in(text, "{", "}")
 
 
 def is_json_array_text(text: Column) -> Column:
-    """True when trimmed text starts with ``[`` and ends with ``]``."""
-    return F.coalesce(text.rlike(r"^\s*\[[\s\S]*\]\s*$"), F.lit(False))
+    """True when the text, white space trimmed, starts with ``[`` and ends with ``]``."""
+    return _wrapped_in(text, "[", "]")
+
+
+def parse_crumb_objects(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``decodable`` and the ten typed breadcrumb fields parsed from ``text_col``.
+
+    Most payloads hold plain numbers, which the JSON reader types natively and fast. A
+    record that does not fit the native types (numbers sent as text, whole numbers
+    written as floats, NaN in an integer field, ...) is flagged by the reader, and only
+    such records are parsed a second time with every field read as text and typed by
+    the rules of :func:`typed_crumb_columns`. Each parse is its own projection, so
+    Spark evaluates it once per row.
+    """
+    text = F.col(text_col)
+    fast = df.select(
+        "*",
+        F.from_json(text, CRUMB_TYPED_SCHEMA).alias("_fast"),
+        is_json_object_text(text).alias("_object_text"),
+    )
+    fast_ok = F.col("_fast").isNotNull() & F.col("_fast._corrupt_record").isNull()
+    slow = fast.select(
+        "*",
+        fast_ok.alias("_fast_ok"),
+        F.when(F.col("_object_text") & ~fast_ok,
+               F.from_json(text, CRUMB_TEXT_SCHEMA)).alias("_slow"),
+    )
+    slow_ok = F.col("_slow").isNotNull() & F.col("_slow._corrupt_record").isNull()
+    decodable = F.col("_object_text") & (F.col("_fast_ok") | slow_ok)
+    fields = []
+    for fast_col, slow_col, name in zip(_native_columns(F.col("_fast")),
+                                        typed_crumb_columns(F.col("_slow")), CRUMB_FIELDS):
+        fields.append(
+            F.when(~decodable, F.lit(None))
+            .when(F.col("_fast_ok"), fast_col)
+            .otherwise(slow_col)
+            .alias(name)
+        )
+    return slow.select(
+        *[c for c in df.columns if c != text_col] + [text_col],
+        decodable.alias("decodable"),
+        *fields,
+    )
+
+
+def _native_columns(record: Column) -> list[Column]:
+    """Fields of a natively typed record; NaN becomes null."""
+    out = []
+    for name in CRUMB_FIELDS:
+        value = record.getField(name)
+        if name in DOUBLE_FIELDS:
+            value = F.when(~F.isnan(value), value)
+        elif name not in INTEGER_FIELDS:
+            value = json_string(value)
+        out.append(value)
+    return out

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crumbline.operators import speed, stops, validation
 from crumbline.sources import crumbs, pages, roster
-from crumbline.sources.tables import read_table
+from crumbline.sources.tables import read_table, spread_small_scan
+
+# Tables whose rows carry text that is parsed row by row.
+TEXT_TABLES = ("crumb_messages", "crumb_files", "stop_pages", "stop_messages")
 
 
 class Inputs:
@@ -26,7 +29,10 @@ class Inputs:
         self.use_messages = use_messages
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        table = read_table(self.spark, self.root, name)
+        if name in TEXT_TABLES:
+            return spread_small_scan(table)
+        return table
 
     # Breadcrumbs -------------------------------------------------------------
 

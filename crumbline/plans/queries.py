@@ -8,6 +8,7 @@ query's knobs; their defaults are the standard report settings.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,11 @@ from crumbline.operators import (
     stops,
     validation,
 )
+from crumbline.plans import jobs
 from crumbline.plans.inputs import Inputs
 from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS, TRIP_COLUMNS
-from crumbline.sources import crumbs, dumps
+from crumbline.session import shared_dir
+from crumbline.sources import crumbs, dumps, feeds
 
 # Default map box of the speed queries: longitude and latitude bounds, inclusive.
 DEFAULT_BOX = (-122.70, -122.60, 45.45, 45.55)
@@ -372,3 +375,49 @@ def stop_publish(spark: SparkSession, root: str) -> DataFrame:
 def daily_compaction(spark: SparkSession, root: str) -> DataFrame:
     """Every breadcrumb object of the fetched files, typed, with its day directory."""
     return publish.compacted_days(Inputs(spark, root).table("crumb_files"))
+
+
+# Whole loads, SQL and feeds ----------------------------------------------------
+
+def load_counts(spark: SparkSession, root: str, load_id: str = "full") -> DataFrame:
+    """Counters of a full batch load, collected while it writes its tables.
+
+    The load writes into a new folder under the shared ``spark.checkpoint.dir``.
+    """
+    folder = f"{shared_dir(spark)}/loads/{uuid.uuid4().hex}"
+    return jobs.run_batch_load(spark, root, folder, load_id).as_frame(spark)
+
+
+# Speeds inside the default map box, written as parameterised SQL.
+AREA_SPEEDS_SQL = """
+SELECT longitude, latitude, speed
+FROM breadcrumb
+WHERE longitude BETWEEN :lon_min AND :lon_max
+  AND latitude BETWEEN :lat_min AND :lat_max
+"""
+
+
+def sql_query(spark: SparkSession, root: str, text: str = AREA_SPEEDS_SQL,
+              args: dict | None = None) -> DataFrame:
+    """Run SQL text with named parameters over the ``breadcrumb`` and ``trip`` tables.
+
+    The tables are registered as temporary views of the batch-load results. Without
+    arguments the default text returns the speeds inside the default map box.
+    """
+    inputs = Inputs(spark, root)
+    inputs.breadcrumbs.select(*BREADCRUMB_COLUMNS).createOrReplaceTempView("breadcrumb")
+    inputs.trips.select(*TRIP_COLUMNS).createOrReplaceTempView("trip")
+    if args is None and text == AREA_SPEEDS_SQL:
+        lon_min, lon_max, lat_min, lat_max = DEFAULT_BOX
+        args = {"lon_min": lon_min, "lon_max": lon_max, "lat_min": lat_min, "lat_max": lat_max}
+    return spark.sql(text, args=args or {})
+
+
+def feed_fetch(spark: SparkSession, root: str, base_url: str | None = None) -> DataFrame:
+    """Fetch each roster vehicle's feed; failing vehicles are reported, not fatal.
+
+    ``base_url`` is the feed address the vehicle id is appended to. The default points
+    at a ``feeds/`` folder beside the input tables, read through ``file://`` URLs.
+    """
+    url = base_url or f"file://{root.rstrip('/')}/feeds/"
+    return feeds.fetch_feeds(Inputs(spark, root).roster, url)

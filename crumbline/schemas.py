@@ -42,6 +42,11 @@ CRUMB_TEXT_SCHEMA = StructType(
     + [StructField("_corrupt_record", StringType())]
 )
 
+# The same record with native types, tried first because it parses much faster.
+CRUMB_TYPED_SCHEMA = StructType(
+    list(RAW_CRUMB_SCHEMA.fields) + [StructField("_corrupt_record", StringType())]
+)
+
 BREADCRUMB_SCHEMA = StructType(
     [
         StructField("tstamp", TimestampNTZType()),

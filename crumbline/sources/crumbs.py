@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crumbline.functions.parse import (
     is_json_array_text,
     is_json_object_text,
+    parse_crumb_objects,
     typed_crumb_columns,
 )
 from crumbline.schemas import CRUMB_FIELDS, CRUMB_TEXT_SCHEMA
@@ -52,17 +53,15 @@ def scan_crumb_files(files: DataFrame) -> DataFrame:
         "unreadable",
         F.posexplode_outer("elements").alias("pos", "element"),
     )
-    record = F.from_json(F.col("element"), CRUMB_TEXT_SCHEMA)
-    parsed = exploded.where(
-        F.col("unreadable") | F.coalesce(F.col("element").startswith("{"), F.lit(False))
-    ).select("file_path", "pos", "unreadable", record.alias("r"))
+    objects = exploded.where(
+        F.col("unreadable") | F.coalesce(F.col("element").startswith("{"), F.lit(False)))
+    parsed = parse_crumb_objects(objects, "element")
     reason = F.when(F.col("unreadable"), F.lit("invalid_json"))
     return parsed.select(
         "file_path",
         F.when(~F.col("unreadable"), F.col("pos")).alias("pos"),
         reason.alias("reject_reason"),
-        *[F.when(~F.col("unreadable"), c).alias(name)
-          for c, name in zip(typed_crumb_columns(F.col("r")), CRUMB_FIELDS)],
+        *[F.when(~F.col("unreadable"), F.col(name)).alias(name) for name in CRUMB_FIELDS],
     )
 
 
@@ -90,45 +89,22 @@ def decode_crumb_messages(messages: DataFrame) -> DataFrame:
 
     A payload decodes when it is one JSON object (bare NaN and Infinity count as
     numbers). Columns: ``msg_id``, ``publish_time``, ``decodable`` and the ten typed
-    fields (null when not decodable). Redelivered copies share an id and are equal,
-    so keeping any one of them is exact; the deduplication aggregates map-side first,
-    so even an id repeated a great many times reaches its reducer only once per task.
+    fields (null when not decodable). Redelivered copies share an id and are equal
+    rows, so they decode to equal rows and a ``distinct`` over the decoded columns keeps
+    exactly one per id. It runs as a hash aggregation that is partial on every task, so
+    even an id repeated a great many times reaches its reducer only once per task.
     """
-    record = F.from_json(F.col("payload"), CRUMB_TEXT_SCHEMA)
-    decoded = messages.select(
-        "msg_id",
-        "publish_time",
-        record.alias("r"),
-        is_json_object_text(F.col("payload")).alias("object_text"),
-    )
-    decodable = (
-        F.col("object_text") & F.col("r").isNotNull() & F.col("r._corrupt_record").isNull()
-    )
-    return (
-        decoded.select(
-            "msg_id",
-            "publish_time",
-            decodable.alias("decodable"),
-            *[F.when(decodable, c).alias(name)
-              for c, name in zip(typed_crumb_columns(F.col("r")), CRUMB_FIELDS)],
-        )
-        .dropDuplicates(["msg_id"])
-    )
+    parsed = parse_crumb_objects(messages.select("msg_id", "publish_time", "payload"),
+                                 "payload")
+    return parsed.select("msg_id", "publish_time", "decodable", *CRUMB_FIELDS).distinct()
 
 
 def undecodable_crumb_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not one JSON object, each id once, payload unchanged."""
-    record = F.from_json(F.col("payload"), CRUMB_TEXT_SCHEMA)
-    decodable = (
-        is_json_object_text(F.col("payload"))
-        & record.isNotNull()
-        & record.getField("_corrupt_record").isNull()
-    )
-    return (
-        messages.where(~decodable)
-        .select("msg_id", "publish_time", "payload")
-        .dropDuplicates(["msg_id"])
-    )
+    parsed = parse_crumb_objects(messages.select("msg_id", "publish_time", "payload"),
+                                 "payload")
+    return (parsed.where(~F.col("decodable"))
+            .select("msg_id", "publish_time", "payload").distinct())
 
 
 def message_records(messages: DataFrame) -> DataFrame:

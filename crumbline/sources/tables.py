@@ -24,3 +24,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing text (JSON payloads, HTML pages) is CPU-bound per row. A table stored as a
+    few large row groups gives only a few scan tasks, so its rows are dealt round-robin
+    over the default parallelism first. A large table already scans in many splits
+    and is returned unchanged, without the extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -31,7 +31,7 @@ def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: st
     """
     ids = (
         batch.select("msg_id", "publish_time", "payload")
-        .dropDuplicates(["msg_id"])
+        .distinct()
         .withColumn("ingest_date", F.to_date("publish_time"))
     )
     days = [r[0] for r in ids.select("ingest_date").distinct().limit(MAX_DAYS_PER_BATCH + 1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crumbline.functions.times import event_timestamp
 from crumbline.operators import validation
-from crumbline.sources import crumbs
+from crumbline.functions.parse import parse_crumb_objects
 from crumbline.schemas import CRUMB_FIELDS
 
 
@@ -22,15 +22,8 @@ def latest_positions(messages: DataFrame, roster_ids: DataFrame) -> DataFrame:
 
     The roster side of the validation join is static, so this is a stream-static join.
     """
-    record = F.from_json(F.col("payload"), crumbs.CRUMB_TEXT_SCHEMA)
-    decodable = (crumbs.is_json_object_text(F.col("payload")) & record.isNotNull()
-                 & record.getField("_corrupt_record").isNull())
-    records = (
-        messages.select(decodable.alias("ok"), record.alias("r"))
-        .where(F.col("ok"))
-        .select(*[c.alias(n) for c, n in zip(crumbs.typed_crumb_columns(F.col("r")),
-                                             CRUMB_FIELDS)])
-    )
+    parsed = parse_crumb_objects(messages.select("payload"), "payload")
+    records = parsed.where(F.col("decodable")).select(*CRUMB_FIELDS)
     valid = validation.valid_records(validation.validate(records, roster_ids))
     key = F.struct(
         event_timestamp(F.col("OPD_DATE"), F.col("ACT_TIME")).alias("last_ts"),
