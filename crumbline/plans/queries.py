@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crumbline.functions import geo
 from crumbline.operators import (
+    clusters,
     geojson,
     lateness,
     messages,
@@ -421,3 +422,9 @@ def feed_fetch(spark: SparkSession, root: str, base_url: str | None = None) -> D
     """
     url = base_url or f"file://{root.rstrip('/')}/feeds/"
     return feeds.fetch_feeds(Inputs(spark, root).roster, url)
+
+
+def stop_location_clusters(spark: SparkSession, root: str, link_m: float = 25.0,
+                           min_points: int = 5) -> DataFrame:
+    """Places where buses stand still: clusters of zero-speed points within ``link_m``."""
+    return clusters.stop_location_clusters(Inputs(spark, root).breadcrumbs, link_m, min_points)
