@@ -25,6 +25,7 @@ from crumbline.operators import (
     speed,
     stop_reports,
     stops,
+    travel_time,
     validation,
 )
 from crumbline.plans import jobs
@@ -428,3 +429,17 @@ def stop_location_clusters(spark: SparkSession, root: str, link_m: float = 25.0,
                            min_points: int = 5) -> DataFrame:
     """Places where buses stand still: clusters of zero-speed points within ``link_m``."""
     return clusters.stop_location_clusters(Inputs(spark, root).breadcrumbs, link_m, min_points)
+
+
+def segment_travel_time_model(spark: SparkSession, root: str,
+                              test_fraction: float = 0.2) -> DataFrame:
+    """Held-out predictions of a stop-to-stop travel time model.
+
+    Trained on stop-event segments with route, direction, hour, day type and the
+    route's breadcrumb speed at that hour; ``predicted_s`` sits beside ``travel_s``.
+    """
+    inputs = Inputs(spark, root)
+    route_speed = reports.route_hourly_speed(inputs.breadcrumbs, inputs.trips)
+    segments = travel_time.with_route_speed(travel_time.stop_segments(inputs.stop_rows),
+                                            route_speed)
+    return travel_time.train_and_score(segments, test_fraction)
