@@ -53,3 +53,29 @@ def dump_points(lines: DataFrame) -> DataFrame:
 def result_dump_scan(lines: DataFrame) -> DataFrame:
     """``(dump_name, line_no, longitude, latitude, speed)`` of every data row."""
     return dump_points(lines).drop("speed_text")
+
+
+# The data rows of the dumps as SQL over ``speed_dumps`` (DuckDB dialect).
+DUMP_ROWS_SQL = r"""
+WITH bounds AS (
+  SELECT dump_name, min(line_no) AS first_no, max(line_no) AS last_no
+  FROM speed_dumps GROUP BY dump_name
+), fields AS (
+  SELECT d.dump_name, d.line_no, string_split(d.line, '|') AS parts
+  FROM speed_dumps d JOIN bounds b USING (dump_name)
+  WHERE d.line_no <> b.first_no AND d.line_no <> b.last_no
+), texts AS (
+  SELECT dump_name, line_no,
+         regexp_replace(parts[1], '^\s+|\s+$', '', 'g') AS lon_t,
+         regexp_replace(parts[2], '^\s+|\s+$', '', 'g') AS lat_t,
+         regexp_replace(parts[3], '^\s+|\s+$', '', 'g') AS speed_t
+  FROM fields WHERE len(parts) >= 3
+)
+SELECT dump_name, line_no,
+       CAST(lon_t AS DOUBLE) AS longitude, CAST(lat_t AS DOUBLE) AS latitude,
+       CAST(speed_t AS DOUBLE) AS speed
+FROM texts
+WHERE regexp_matches(lon_t, '^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-?Infinity|NaN)$')
+  AND regexp_matches(lat_t, '^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-?Infinity|NaN)$')
+  AND regexp_matches(speed_t, '^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-?Infinity|NaN)$')
+"""

@@ -160,3 +160,18 @@ def stop_event_rows(pages: DataFrame) -> DataFrame:
             _row_map(F.col("header"), F.col("row_cells")).alias("cells"),
         )
     )
+
+
+# Pages without tables or with more tables than headings, as SQL over ``stop_pages``
+# (DuckDB dialect).
+PAGE_REJECTS_SQL = r"""
+SELECT page_id, day_dir, file_name,
+       CASE WHEN n_tables = 0 THEN 'no_table' ELSE 'unheaded_table' END AS reason
+FROM (
+  SELECT page_id, day_dir, file_name,
+         len(regexp_extract_all(html, '(?i)<table\b')) AS n_tables,
+         len(regexp_extract_all(html, '(?i)<h2\b')) AS n_headings
+  FROM stop_pages
+)
+WHERE n_tables = 0 OR n_tables > n_headings
+"""

@@ -29,3 +29,11 @@ def roster_ids(lines: DataFrame) -> DataFrame:
 def distinct_roster(lines: DataFrame) -> DataFrame:
     """The roster as a set of vehicle ids, for membership tests."""
     return roster_ids(lines).select("vehicle_id").distinct()
+
+
+# The usable roster lines as SQL over a ``fleet_roster`` table (DuckDB dialect).
+ROSTER_IDS_SQL = r"""
+SELECT line_no, TRY_CAST(t AS BIGINT) AS vehicle_id
+FROM (SELECT line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM fleet_roster)
+WHERE regexp_matches(t, '^-?[0-9]+$') AND TRY_CAST(t AS BIGINT) IS NOT NULL
+"""
