@@ -4,23 +4,32 @@ A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to one
 When one key can hold a large share of all rows (a catch-all trip id, for instance),
 that task becomes the whole job. These helpers split each key's rows into ordered
 buckets (for example the hour of a timestamp), work inside each ``(key, bucket)``
-group, and stitch neighbouring buckets together through a per-bucket summary. The
-summary has one row per non-empty bucket, so the only window over a whole key is
-bounded by the number of buckets it spans, not by its row count.
+group, and stitch neighbouring buckets together through one summary row per bucket.
+The only window over a whole key runs over those summary rows, so it is bounded by the
+number of buckets the key spans, not by its row count.
 
-The bucket column must be non-decreasing along the order.
+Bucket summaries are taken with window functions over the same ``(key, bucket)``
+partitioning as the per-row work, so the rows are shuffled once and both uses read the
+same shuffle output. The bucket column must be non-decreasing along the order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order_struct(order: Sequence[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
+# Bucket leaders are found with ``lag(...) IS NULL`` rather than ``row_number() = 1``:
+# Spark turns a row-number filter into a group limit below the shuffle, which would
+# give the two uses of the rows different shuffles instead of one shared one.
+
+
+def _bucket_windows(keys: Sequence[str], bucket: str, order: Sequence[str]):
+    ordered = Window.partitionBy(*keys, bucket).orderBy(*order)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ordered, whole
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], bucket: str,
@@ -30,24 +39,23 @@ def with_previous(df: DataFrame, keys: Sequence[str], bucket: str,
 
     The previous row is searched within the same key; a key's first row gets nulls.
     """
-    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    ordered, whole = _bucket_windows(keys, bucket, order)
+    carried = F.struct(*[F.col(c) for c in columns])
     staged = df.select(
         "*",
-        F.row_number().over(within).alias("_seq_rn"),
-        *[F.lag(c).over(within).alias(f"_seq_lag_{c}") for c in columns],
-    )
-    last_of_bucket = df.groupBy(*keys, bucket).agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), _order_struct(order)).alias("_last")
+        F.lag(carried).over(ordered).alias("_seq_lag"),
+        F.last(carried).over(whole).alias("_seq_last"),
     )
+    # One row per bucket: its first row (no predecessor inside the bucket).
+    firsts = staged.where(F.col("_seq_lag").isNull())
     across = Window.partitionBy(*keys).orderBy(bucket)
-    carried = last_of_bucket.select(
-        *keys, bucket, F.lag("_last").over(across).alias("_prev_last"))
-    joined = staged.join(carried, [*keys, bucket], "left")
-    first = F.col("_seq_rn") == 1
+    links = firsts.select(*keys, bucket,
+                          F.lag("_seq_last").over(across).alias("_seq_prev_bucket"))
+    joined = staged.join(links, [*keys, bucket], "left")
+    prev = F.coalesce(F.col("_seq_lag"), F.col("_seq_prev_bucket"))
     return joined.select(
         *[F.col(c) for c in df.columns],
-        *[F.when(first, F.col("_prev_last").getField(c))
-          .otherwise(F.col(f"_seq_lag_{c}")).alias(prefix + c) for c in columns],
+        *[prev.getField(c).alias(prefix + c) for c in columns],
     )
 
 
@@ -57,18 +65,23 @@ def with_running_count(df: DataFrame, keys: Sequence[str], bucket: str,
 
     Counted along the order within each key.
     """
+    ordered, whole = _bucket_windows(keys, bucket, order)
     one = F.when(F.col(flag), F.lit(1)).otherwise(F.lit(0))
-    within = (Window.partitionBy(*keys, bucket).orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = df.withColumn("_seq_local", F.sum(one).over(within))
-    totals = df.groupBy(*keys, bucket).agg(F.sum(one).alias("_bucket_total"))
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = df.select(
+        "*",
+        F.sum(one).over(running).alias("_seq_local"),
+        F.sum(one).over(whole).alias("_seq_total"),
+        F.lag(F.lit(True)).over(ordered).alias("_seq_has_prev"),
+    )
+    firsts = staged.where(F.col("_seq_has_prev").isNull())
     before = (Window.partitionBy(*keys).orderBy(bucket)
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(
+    offsets = firsts.select(
         *keys, bucket,
-        F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"))
+        F.coalesce(F.sum("_seq_total").over(before), F.lit(0)).alias("_seq_offset"))
     joined = staged.join(offsets, [*keys, bucket], "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
-        (F.col("_offset") + F.col("_seq_local")).cast("bigint").alias(out),
+        (F.col("_seq_offset") + F.col("_seq_local")).cast("bigint").alias(out),
     )

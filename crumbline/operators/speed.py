@@ -55,9 +55,12 @@ def point_speeds(valid: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFram
     trip_keys = [TRIP, *extra_keys]
     second = Window.partitionBy(*trip_keys, SECOND).orderBy(*POINT_ORDER)
     whole_second = second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The group leader is the row without a predecessor in its second. It is found
+    # with lag (METERS is never null in valid records) rather than a row-number
+    # filter, which Spark would turn into a group limit below the shuffle and so
+    # give the two branches below different shuffles instead of one shared one.
     staged = valid.select(
         "*",
-        F.row_number().over(second).alias("_rank"),
         F.lag("METERS").over(second).alias("_prev_m"),
         F.lead("METERS").over(second).alias("_next_m"),
         F.max("METERS").over(whole_second).alias("_max_m"),
@@ -66,7 +69,7 @@ def point_speeds(valid: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFram
 
     # Level 2: one row per (trip, second), ordered by second within the trip.
     across = Window.partitionBy(*trip_keys).orderBy(SECOND)
-    leaders = staged.where(F.col("_rank") == 1).select(
+    leaders = staged.where(F.col("_prev_m").isNull()).select(
         "*",
         F.lag(SECOND).over(across).alias("_prev_t"),
         F.lag("_max_m").over(across).alias("_prev_max_m"),
@@ -83,11 +86,11 @@ def point_speeds(valid: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFram
         .when(F.col("_n") >= 2, _same_second_speed(F.col("_next_m") - m))
         .when(F.col("_next_t").isNotNull(), forward)
     )
-    helper = ["_rank", "_prev_m", "_next_m", "_max_m", "_n"]
+    helper = ["_prev_m", "_next_m", "_max_m", "_n"]
     leader_rows = leaders.withColumn("speed", leader_speed).drop(
         *helper, "_prev_t", "_prev_max_m", "_next_t", "_next_min_m")
     follower_rows = (
-        staged.where(F.col("_rank") > 1)
+        staged.where(F.col("_prev_m").isNotNull())
         .withColumn("speed", _same_second_speed(m - F.col("_prev_m")))
         .drop(*helper)
     )

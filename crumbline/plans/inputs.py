@@ -22,11 +22,17 @@ class Inputs:
     """Input tables under ``root`` and the frames the loads derive from them."""
 
     def __init__(self, spark: SparkSession, root: str,
-                 use_files: bool = True, use_messages: bool = True):
+                 use_files: bool = True, use_messages: bool = True,
+                 share_records: bool = False):
+        """``share_records`` checkpoints the checked records once (to the shared
+        ``spark.checkpoint.dir``) for queries that read them along two different
+        shuffles, such as breadcrumb rows and placeholder trips; the sources are then
+        decoded once instead of once per use, and the lineage is cut there."""
         self.spark = spark
         self.root = root
         self.use_files = use_files
         self.use_messages = use_messages
+        self.share_records = share_records
 
     def table(self, name: str) -> DataFrame:
         table = read_table(self.spark, self.root, name)
@@ -52,7 +58,10 @@ class Inputs:
     @cached_property
     def checked(self) -> DataFrame:
         """Raw records with ``reject_reason``."""
-        return validation.validate(self.raw_records, self.roster)
+        checked = validation.validate(self.raw_records, self.roster)
+        if self.share_records:
+            checked = checked.checkpoint()
+        return checked
 
     @cached_property
     def valid(self) -> DataFrame:

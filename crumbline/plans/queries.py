@@ -90,12 +90,12 @@ def stop_batch_load(spark: SparkSession, root: str) -> DataFrame:
 
 def trips_from_breadcrumbs(spark: SparkSession, root: str) -> DataFrame:
     """Placeholder trips for breadcrumb trip ids the stop-event load did not provide."""
-    return Inputs(spark, root).placeholder_trips.select(*TRIP_COLUMNS)
+    return Inputs(spark, root, share_records=True).placeholder_trips.select(*TRIP_COLUMNS)
 
 
 def trip_table_build(spark: SparkSession, root: str) -> DataFrame:
     """The ``trip`` table after all batch loads."""
-    return Inputs(spark, root).trips.select(*TRIP_COLUMNS)
+    return Inputs(spark, root, share_records=True).trips.select(*TRIP_COLUMNS)
 
 
 # Map queries ------------------------------------------------------------------
@@ -137,7 +137,7 @@ def trip_trace(spark: SparkSession, root: str, route_id: int | None = None,
     ``route_id`` selects the route; without it every trip found in the trip table is
     traced. ``direction`` and the inclusive date range narrow the selection.
     """
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     chosen = inputs.trips
     if route_id is not None:
         chosen = chosen.where(F.col("route_id") == route_id)
@@ -154,7 +154,7 @@ def trip_trace(spark: SparkSession, root: str, route_id: int | None = None,
 
 def route_speed_maps(spark: SparkSession, root: str) -> DataFrame:
     """One GeoJSON speed map per route with a known route id."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     rows = reports.routed_speeds(inputs.breadcrumbs, inputs.trips)
     return geojson.point_collection(rows, ["route_id"])
 
@@ -222,40 +222,40 @@ def distinct_vehicles_per_cell(spark: SparkSession, root: str) -> DataFrame:
 
 def route_hourly_speed(spark: SparkSession, root: str) -> DataFrame:
     """Mean speed per route, direction and hour of day."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     return reports.route_hourly_speed(inputs.breadcrumbs, inputs.trips)
 
 
 def route_speed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile speed per route and direction."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     return reports.route_speed_quantiles(inputs.breadcrumbs, inputs.trips)
 
 
 def trip_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th-percentile trip duration per route."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     return reports.trip_duration_quantiles(reports.trip_summary(inputs.breadcrumbs),
                                            inputs.trips)
 
 
 def fastest_trips_per_route(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Top ``k`` trips per route by mean speed."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     return reports.fastest_trips_per_route(reports.trip_summary(inputs.breadcrumbs),
                                            inputs.trips, k)
 
 
 def daily_service_summary(spark: SparkSession, root: str) -> DataFrame:
     """Trips run, vehicles used and breadcrumbs recorded per service day and route."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     return reports.daily_service_summary(reports.trip_summary(inputs.breadcrumbs),
                                          inputs.trips)
 
 
 def trip_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Trips of the breadcrumbs and of the trip table, with placeholders flagged."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     return reports.trip_reconciliation(inputs.breadcrumbs, inputs.trips)
 
 
@@ -305,7 +305,7 @@ def service_day_reprocess(spark: SparkSession, root: str,
 
 def placeholder_trip_repair(spark: SparkSession, root: str) -> DataFrame:
     """The trip table with placeholder rows replaced by stop-event data where it exists."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     return stops.repair_placeholders(inputs.trips, inputs.stop_trip_candidates).select(
         *TRIP_COLUMNS)
 
@@ -406,7 +406,7 @@ def sql_query(spark: SparkSession, root: str, text: str = AREA_SPEEDS_SQL,
     The tables are registered as temporary views of the batch-load results. Without
     arguments the default text returns the speeds inside the default map box.
     """
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     inputs.breadcrumbs.select(*BREADCRUMB_COLUMNS).createOrReplaceTempView("breadcrumb")
     inputs.trips.select(*TRIP_COLUMNS).createOrReplaceTempView("trip")
     if args is None and text == AREA_SPEEDS_SQL:
@@ -438,7 +438,7 @@ def segment_travel_time_model(spark: SparkSession, root: str,
     Trained on stop-event segments with route, direction, hour, day type and the
     route's breadcrumb speed at that hour; ``predicted_s`` sits beside ``travel_s``.
     """
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     route_speed = reports.route_hourly_speed(inputs.breadcrumbs, inputs.trips)
     segments = travel_time.with_route_speed(travel_time.stop_segments(inputs.stop_rows),
                                             route_speed)
