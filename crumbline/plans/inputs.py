@@ -14,8 +14,9 @@ from crumbline.operators import speed, stops, validation
 from crumbline.sources import crumbs, pages, roster
 from crumbline.sources.tables import read_table, spread_small_scan
 
-# Tables whose rows carry text that is parsed row by row.
-TEXT_TABLES = ("crumb_messages", "crumb_files", "stop_pages", "stop_messages")
+# Tables whose rows carry text that is parsed row by row, with their row keys.
+TEXT_TABLES = {"crumb_messages": "msg_id", "crumb_files": "file_path",
+               "stop_pages": "page_id", "stop_messages": "msg_id"}
 
 
 class Inputs:
@@ -37,7 +38,7 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         table = read_table(self.spark, self.root, name)
         if name in TEXT_TABLES:
-            return spread_small_scan(table)
+            return spread_small_scan(table, TEXT_TABLES[name])
         return table
 
     # Breadcrumbs -------------------------------------------------------------

@@ -17,6 +17,7 @@ from crumbline.functions.parse import (
     typed_crumb_columns,
 )
 from crumbline.schemas import CRUMB_FIELDS, CRUMB_TEXT_SCHEMA
+from crumbline.sources.tables import keep_where
 
 RECORD_KEY_COLUMNS = ("source", "source_id", "pos")
 
@@ -67,18 +68,14 @@ def scan_crumb_files(files: DataFrame) -> DataFrame:
 
 def file_records(files: DataFrame) -> DataFrame:
     """Typed raw records of readable breadcrumb files: ``file_path`` and the ten fields."""
-    return (
-        scan_crumb_files(files)
-        .where(F.col("reject_reason").isNull())
-        .select("file_path", "pos", *CRUMB_FIELDS)
-    )
+    return keep_where(scan_crumb_files(files), F.col("reject_reason").isNull()).select(
+        "file_path", "pos", *CRUMB_FIELDS)
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """Paths of ``.json`` breadcrumb files whose body cannot be read."""
     return (
-        scan_crumb_files(files)
-        .where(F.col("reject_reason").isNotNull())
+        keep_where(scan_crumb_files(files), F.col("reject_reason").isNotNull())
         .select("file_path", "reject_reason")
         .distinct()
     )
@@ -103,17 +100,14 @@ def undecodable_crumb_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not one JSON object, each id once, payload unchanged."""
     parsed = parse_crumb_objects(messages.select("msg_id", "publish_time", "payload"),
                                  "payload")
-    return (parsed.where(~F.col("decodable"))
+    return (keep_where(parsed, ~F.col("decodable"))
             .select("msg_id", "publish_time", "payload").distinct())
 
 
 def message_records(messages: DataFrame) -> DataFrame:
     """Typed raw records of decodable breadcrumb messages, one per distinct id."""
-    return (
-        decode_crumb_messages(messages)
-        .where(F.col("decodable"))
-        .select("msg_id", "publish_time", *CRUMB_FIELDS)
-    )
+    return keep_where(decode_crumb_messages(messages), F.col("decodable")).select(
+        "msg_id", "publish_time", *CRUMB_FIELDS)
 
 
 def raw_records(files: DataFrame | None, messages: DataFrame | None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Input tables the jobs read, by name.
 INPUT_TABLES = (
@@ -26,15 +27,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
+def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     Parsing text (JSON payloads, HTML pages) is CPU-bound per row. A table stored as a
-    few large row groups gives only a few scan tasks, so its rows are dealt round-robin
-    over the default parallelism first. A large table already scans in many splits
-    and is returned unchanged, without the extra shuffle.
+    few large row groups gives only a few scan tasks, so its rows are hashed on ``key``
+    over the default parallelism first. Hashing needs no sort (a round-robin spread
+    sorts every row to stay deterministic on retry), and a later deduplication whose
+    keys include ``key`` reuses this partitioning instead of shuffling again. A large
+    table already scans in many splits and is returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` for which ``condition`` holds, selected after any earlier shuffle.
+
+    A plain filter on a parsed value is pushed by the optimizer below a preceding
+    repartition, back into the few scan tasks that :func:`spread_small_scan` exists to
+    relieve, so the text would be parsed there as well. Selecting through a one-element
+    ``explode`` keeps the work where the rows were spread.
+    """
+    marker = F.explode(F.when(condition, F.array(F.lit(True))).otherwise(
+        F.array().cast("array<boolean>")))
+    return df.select("*", marker.alias("_keep")).drop("_keep")
