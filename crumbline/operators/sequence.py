@@ -26,6 +26,22 @@ from pyspark.sql import functions as F
 # give the two uses of the rows different shuffles instead of one shared one.
 
 
+def _join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join of per-bucket summary values onto the rows, on ``keys``.
+
+    Null-safe equality is used so the optimizer infers no not-null filters from the
+    join; such filters would otherwise be pushed down into the shared upstream plan and
+    split it into two different plans instead of one reused shuffle.
+    """
+    renamed = summary.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                             *[c for c in summary.columns if c not in keys])
+    condition = None
+    for k in keys:
+        term = rows[k].eqNullSafe(renamed[f"_r_{k}"])
+        condition = term if condition is None else condition & term
+    return rows.join(renamed, condition, "left").drop(*[f"_r_{k}" for k in keys])
+
+
 def _bucket_windows(keys: Sequence[str], bucket: str, order: Sequence[str]):
     ordered = Window.partitionBy(*keys, bucket).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -51,7 +67,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], bucket: str,
     across = Window.partitionBy(*keys).orderBy(bucket)
     links = firsts.select(*keys, bucket,
                           F.lag("_seq_last").over(across).alias("_seq_prev_bucket"))
-    joined = staged.join(links, [*keys, bucket], "left")
+    joined = _join_back(staged, links, [*keys, bucket])
     prev = F.coalesce(F.col("_seq_lag"), F.col("_seq_prev_bucket"))
     return joined.select(
         *[F.col(c) for c in df.columns],
@@ -80,7 +96,7 @@ def with_running_count(df: DataFrame, keys: Sequence[str], bucket: str,
     offsets = firsts.select(
         *keys, bucket,
         F.coalesce(F.sum("_seq_total").over(before), F.lit(0)).alias("_seq_offset"))
-    joined = staged.join(offsets, [*keys, bucket], "left")
+    joined = _join_back(staged, offsets, [*keys, bucket])
     return joined.select(
         *[F.col(c) for c in df.columns],
         (F.col("_seq_offset") + F.col("_seq_local")).cast("bigint").alias(out),

@@ -43,9 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
     storage that every executor can reach. Jobs never fall back to a machine-local
     temporary folder.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    value = spark.sparkContext.getCheckpointDir() or spark.conf.get(
+        "spark.checkpoint.dir", None)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage for job state")
