@@ -32,7 +32,7 @@ from crumbline.plans import jobs
 from crumbline.plans.inputs import Inputs
 from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS, TRIP_COLUMNS
 from crumbline.session import shared_dir
-from crumbline.sources import crumbs, dumps, feeds
+from crumbline.sources import crumbs, dumps, feeds, pages
 
 # Default map box of the speed queries: longitude and latitude bounds, inclusive.
 DEFAULT_BOX = (-122.70, -122.60, 45.45, 45.55)
@@ -443,3 +443,47 @@ def segment_travel_time_model(spark: SparkSession, root: str,
     segments = travel_time.with_route_speed(travel_time.stop_segments(inputs.stop_rows),
                                             route_speed)
     return travel_time.train_and_score(segments, test_fraction)
+
+
+# Intermediate steps of the loads, as queries of their own ---------------------
+
+def stop_trip_headings(spark: SparkSession, root: str) -> DataFrame:
+    """Trip id text of every ``<h2>`` heading of every stop page, in page order."""
+    pages_df = Inputs(spark, root).table("stop_pages")
+    return pages.trip_headings(pages_df)
+
+
+def stop_page_date(spark: SparkSession, root: str) -> DataFrame:
+    """The date that ends each stop page's first ``<h1>``, or null."""
+    pages_df = Inputs(spark, root).table("stop_pages")
+    return pages_df.select("page_id", "day_dir", pages.page_date(F.col("html")).alias("page_date"))
+
+
+def point_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid record with its point speed, before speedless rows are dropped."""
+    return speed.point_speeds(Inputs(spark, root).valid).select(
+        "EVENT_NO_TRIP", "ACT_TIME", "METERS", "GPS_LATITUDE", "GPS_LONGITUDE", "OPD_DATE",
+        "VEHICLE_ID", "speed")
+
+
+def breadcrumb_stream_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Breadcrumb messages decoded as the stream decodes them, one row per message id."""
+    return crumbs.decode_crumb_messages(Inputs(spark, root).table("crumb_messages"))
+
+
+def stop_stream_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Typed trip rows of every decodable stop-event message."""
+    decoded = messages.decode_stop_messages(Inputs(spark, root).table("stop_messages"))
+    return messages.stop_message_rows(decoded)
+
+
+def normalize_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned and decoded stop-event trip rows of each day directory."""
+    return stops.day_trip_rows(Inputs(spark, root).stop_rows)
+
+
+def trip_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """The stop-event trips the load inserts: candidates whose id is not stored yet."""
+    inputs = Inputs(spark, root)
+    return inputs.stop_trip_candidates.join(
+        inputs.stored_trips.select("trip_id"), "trip_id", "left_anti").select(*TRIP_COLUMNS)

@@ -43,6 +43,14 @@ def trip_heading(text: Column) -> Column:
     return F.regexp_replace(text, "^" + TRIP_HEADING_PREFIX, "")
 
 
+def trip_headings(pages: DataFrame) -> DataFrame:
+    """``(page_id, heading_no, trip_id)`` for every ``<h2>`` of every page, from 1."""
+    headings = F.transform(element_texts(F.col("html"), "h2"),
+                           lambda h: trip_heading(visible_text(h)))
+    return pages.select("page_id", F.posexplode(headings).alias("pos", "trip_id")).select(
+        "page_id", (F.col("pos") + 1).cast("int").alias("heading_no"), "trip_id")
+
+
 def page_counts(pages: DataFrame) -> DataFrame:
     """Pages with their numbers of ``<table>`` and ``<h2>`` elements."""
     return pages.withColumns(
