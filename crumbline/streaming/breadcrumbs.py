@@ -117,28 +117,29 @@ class BreadcrumbStreamLoad:
         if new.isEmpty():
             return
 
-        decoded = crumbs.decode_crumb_messages(new)
-        undecodable = new.join(decoded.where(~F.col("decodable")).select("msg_id"), "msg_id",
-                               "left_semi")
-        dynamic_overwrite(undecodable.withColumn("batch_id", F.lit(batch_id)),
+        # Decode once; every later step of the batch reads the written result.
+        dynamic_overwrite(crumbs.decode_crumb_messages(new).withColumn("batch_id", F.lit(batch_id)),
+                          self.t.path("decoded"), ["batch_id"])
+        decoded = spark.read.parquet(self.t.path("decoded")).where(F.col("batch_id") == batch_id)
+        undecodable_ids = decoded.where(~F.col("decodable")).select("msg_id")
+        dynamic_overwrite(new.join(undecodable_ids, "msg_id", "left_semi")
+                          .withColumn("batch_id", F.lit(batch_id)),
                           self.t.path("quarantine"), ["batch_id"])
+        undecodable = undecodable_ids.agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit("undecodable").alias("outcome"), "records").where(F.col("records") > 0)
 
         records = decoded.where(F.col("decodable")).select("msg_id", "publish_time",
                                                            *CRUMB_FIELDS)
         if records.isEmpty():
-            undecodable_only = decoded.agg(F.count(F.lit(1)).alias("records")).select(
-                F.lit("undecodable").alias("outcome"), "records", F.lit(batch_id).alias("batch_id"))
-            dynamic_overwrite(undecodable_only, self.t.path("outcome_log"), ["batch_id"])
+            dynamic_overwrite(undecodable.withColumn("batch_id", F.lit(batch_id)),
+                              self.t.path("outcome_log"), ["batch_id"])
             return
         checked = validation.validate(records, self.roster_ids)
         dynamic_overwrite(checked.withColumn("batch_id", F.lit(batch_id)),
                           self.t.path("checked"), ["batch_id"])
         batch_checked = self.checked().where(F.col("batch_id") == batch_id)
 
-        outcomes = validation.outcome_counts(batch_checked).unionByName(
-            decoded.where(~F.col("decodable")).agg(F.count(F.lit(1)).alias("records"))
-            .select(F.lit("undecodable").alias("outcome"), "records")
-            .where(F.col("records") > 0))
+        outcomes = validation.outcome_counts(batch_checked).unionByName(undecodable)
         dynamic_overwrite(outcomes.withColumn("batch_id", F.lit(batch_id)),
                           self.t.path("outcome_log"), ["batch_id"])
 
