@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs on small data."""
+"""Plain-Python brute-force versions of the jobs, to check them on small data."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The breadcrumb path (decode, validate, speeds) against a plain-Python reference."""
+"""The breadcrumb path (decode, validate, speeds) against a plain-Python brute-force version."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def _key(row):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_validation_matches_reference(spark, folder):
+def test_validation_matches_bruteforce(spark, folder):
     root = data_dir(folder)
     roster, recs = bf.load_inputs(root)
     expected = Counter(bf.reject_reason(r, roster) or "valid" for r in recs)
@@ -30,7 +30,7 @@ def test_validation_matches_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_breadcrumb_rows_match_reference(spark, folder):
+def test_breadcrumb_rows_match_bruteforce(spark, folder):
     root = data_dir(folder)
     roster, recs = bf.load_inputs(root)
     valid = [r for r in recs if bf.reject_reason(r, roster) is None]
@@ -40,7 +40,7 @@ def test_breadcrumb_rows_match_reference(spark, folder):
     assert got == expected
 
 
-def test_null_profile_matches_reference(spark):
+def test_null_profile_matches_bruteforce(spark):
     root = data_dir("odd")
     _, recs = bf.load_inputs(root)
     expected = {k: sum(1 for r in recs if r[k] is None) for k in bf.FIELDS}
