@@ -271,7 +271,7 @@ def vehicle_latest_position(spark: SparkSession, root: str) -> DataFrame:
 
 def silent_vehicles(spark: SparkSession, root: str) -> DataFrame:
     """Roster vehicles without a valid breadcrumb on a service day."""
-    inputs = Inputs(spark, root)
+    inputs = Inputs(spark, root, share_records=True)
     return reports.silent_vehicles(inputs.roster, inputs.valid)
 
 
@@ -428,7 +428,7 @@ def feed_fetch(spark: SparkSession, root: str, base_url: str | None = None) -> D
 def stop_location_clusters(spark: SparkSession, root: str, link_m: float = 25.0,
                            min_points: int = 5) -> DataFrame:
     """Places where buses stand still: clusters of zero-speed points within ``link_m``."""
-    return clusters.stop_location_clusters(Inputs(spark, root).breadcrumbs, link_m, min_points)
+    return clusters.stop_location_clusters(Inputs(spark, root, share_records=True).breadcrumbs, link_m, min_points)
 
 
 def segment_travel_time_model(spark: SparkSession, root: str,
