@@ -4,9 +4,11 @@ Speeds depend on a point's neighbours within its whole trip, so a late point cha
 rows that were already written. Each micro-batch therefore:
 
 1. archives its new messages (exactly once, see :mod:`crumbline.streaming.archive`);
-2. quarantines undecodable payloads and writes the checked records of the batch;
-3. finds the trips it touches and recomputes their placeholder trips, breadcrumb rows
-   and per-trip summaries over all their valid records so far;
+2. quarantines undecodable payloads and writes the checked records of the batch,
+   partitioned by service day, plus a small (trip, service day) index;
+3. finds the trips it touches, reads their earlier records from only the days the index
+   names, and recomputes their placeholder trips, breadcrumb rows and per-trip
+   summaries over all their valid records so far;
 4. writes a new version of only the ``breadcrumb`` partitions of the service days those
    trips cover (built in a staging copy, since a table is not rewritten while it is
    read) and records the rewrite in a day log, then recomputes the heat-map windows of
@@ -134,21 +136,38 @@ class BreadcrumbStreamLoad:
             dynamic_overwrite(undecodable.withColumn("batch_id", F.lit(batch_id)),
                               self.t.path("outcome_log"), ["batch_id"])
             return
-        checked = validation.validate(records, self.roster_ids)
+        checked = validation.validate(records, self.roster_ids).withColumn(
+            "service_date", F.when(F.col("reject_reason").isNull(),
+                                   service_date(F.col("OPD_DATE"))))
         dynamic_overwrite(checked.withColumn("batch_id", F.lit(batch_id)),
-                          self.t.path("checked"), ["batch_id"])
+                          self.t.path("checked"), ["service_date", "batch_id"])
         batch_checked = self.checked().where(F.col("batch_id") == batch_id)
 
         outcomes = validation.outcome_counts(batch_checked).unionByName(undecodable)
         dynamic_overwrite(outcomes.withColumn("batch_id", F.lit(batch_id)),
                           self.t.path("outcome_log"), ["batch_id"])
 
-        touched = (batch_checked.where(F.col("reject_reason").isNull())
-                   .select(F.col("EVENT_NO_TRIP").alias("trip_id")).distinct())
-        all_valid = self.checked().where(F.col("reject_reason").isNull()).drop(
-            "reject_reason", "batch_id")
-        trip_records = all_valid.join(
-            touched.withColumnRenamed("trip_id", "EVENT_NO_TRIP"), "EVENT_NO_TRIP", "left_semi")
+        batch_valid = batch_checked.where(F.col("reject_reason").isNull())
+        touched = batch_valid.select(F.col("EVENT_NO_TRIP").alias("trip_id")).distinct()
+        # The (trip, service day) index says which day partitions hold the touched
+        # trips' earlier records, so only those days are read, not the whole history.
+        dynamic_overwrite(
+            batch_valid.select(F.col("EVENT_NO_TRIP").alias("trip_id"), "service_date")
+            .distinct().withColumn("batch_id", F.lit(batch_id)),
+            self.t.path("trip_days"), ["batch_id"])
+        trip_days = self.spark.read.parquet(self.t.path("trip_days")).join(
+            touched, "trip_id", "left_semi")
+        days = [r[0] for r in trip_days.select("service_date").distinct()
+                .limit(MAX_DAYS_PER_BATCH + 1).collect()]
+        if len(days) > MAX_DAYS_PER_BATCH:
+            raise ValueError("micro-batch touches too many service days")
+        trip_records = (
+            self.checked()
+            .where(F.col("service_date").isin(days) & F.col("reject_reason").isNull())
+            .join(touched.withColumnRenamed("trip_id", "EVENT_NO_TRIP"), "EVENT_NO_TRIP",
+                  "left_semi")
+            .drop("reject_reason", "batch_id", "service_date")
+        )
 
         # Trips first: placeholders of touched trips, over all their records so far.
         firsts = speed.trip_first_vehicles(trip_records)
@@ -164,10 +183,6 @@ class BreadcrumbStreamLoad:
         rows.write.mode("overwrite").parquet(staging)
         rows = spark.read.parquet(staging)
 
-        days = [r[0] for r in trip_records.select(
-            service_date(F.col("OPD_DATE")).alias("d")).distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()]
-        if len(days) > MAX_DAYS_PER_BATCH:
-            raise ValueError("micro-batch touches too many service days")
         if days:
             self._rewrite_days(rows, touched, days, batch_id)
             self._rewrite_windows(days, batch_id)
