@@ -76,7 +76,10 @@ def with_route_speed(segments: DataFrame, route_hour_speed: DataFrame) -> DataFr
 
 
 def travel_time_pipeline(max_routes: int = 4096) -> Pipeline:
-    """Indexers, feature assembly and a gradient-boosted regressor."""
+    """Indexers, feature assembly and a gradient-boosted regressor.
+
+    Routes are a categorical feature, so the trees need at least one bin per route.
+    """
     return Pipeline(stages=[
         StringIndexer(inputCol="route_key", outputCol="route_index", handleInvalid="keep"),
         StringIndexer(inputCol="day_type", outputCol="day_index", handleInvalid="keep"),
@@ -91,7 +94,9 @@ def train_and_score(segments: DataFrame, test_fraction: float = 0.2,
     """Fit on a seeded share of the segments and return predictions for the rest."""
     data = segments.withColumn("route_key", F.col("route_number").cast("string"))
     train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
-    model = travel_time_pipeline().fit(train)
+    # A network has a bounded number of routes; the bins follow it (plus the unseen bin).
+    routes = train.select("route_key").distinct().count()
+    model = travel_time_pipeline(max(32, routes + 2)).fit(train)
     return model.transform(test).select(
         "page_date", "trip_no", "location_id", "next_location_id", "route_number",
         "direction", "hour", "day_type", "route_speed", "travel_s", "predicted_s")
