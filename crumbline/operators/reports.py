@@ -98,9 +98,9 @@ def trip_gps_gaps(breadcrumbs: DataFrame, min_gap_s: int = 120) -> DataFrame:
     """Pairs of consecutive distinct timestamps of a trip more than ``min_gap_s`` apart."""
     stamps = (
         breadcrumbs.select("trip_id", "tstamp").distinct()
-        .withColumn("_hour", F.date_trunc("hour", F.col("tstamp")))
+        .withColumn("_minute", F.date_trunc("minute", F.col("tstamp")))
     )
-    paired = with_previous(stamps, ["trip_id"], "_hour", ["tstamp"], ["tstamp"])
+    paired = with_previous(stamps, ["trip_id"], "_minute", ["tstamp"], ["tstamp"])
     gap = F.timestamp_diff("SECOND", F.col("prev_tstamp"), F.col("tstamp"))
     return (
         paired.where(F.col("prev_tstamp").isNotNull() & (gap > min_gap_s))
@@ -124,12 +124,12 @@ def trip_dwell_episodes(breadcrumbs: DataFrame, min_still_s: int = 30) -> DataFr
     rows = breadcrumbs.select(
         "trip_id", *order,
         F.coalesce(F.col("speed") == 0, F.lit(False)).alias("_still"),
-        F.date_trunc("hour", F.col("tstamp")).alias("_hour"),
+        F.date_trunc("minute", F.col("tstamp")).alias("_minute"),
     )
-    rows = with_previous(rows, ["trip_id"], "_hour", order, ["_still"])
+    rows = with_previous(rows, ["trip_id"], "_minute", order, ["_still"])
     rows = rows.withColumn(
         "_start", F.col("_still") & ~F.coalesce(F.col("prev__still"), F.lit(False)))
-    rows = with_running_count(rows, ["trip_id"], "_hour", order, "_start", "_run")
+    rows = with_running_count(rows, ["trip_id"], "_minute", order, "_start", "_run")
     first = F.struct(*order)
     return (
         rows.where(F.col("_still"))
