@@ -23,6 +23,7 @@ the current value of a trip is the one from the latest batch that touched it.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -179,8 +180,8 @@ class BreadcrumbStreamLoad:
 
         # Breadcrumb rows of touched trips, recomputed over whole trips.
         rows = speed.breadcrumb_rows(trip_records, with_service_date=True)
-        staging = self.t.path("_staging/rows")
-        rows.write.mode("overwrite").parquet(staging)
+        staging = self.t.path(f"_staging/rows/batch_id={batch_id}-{uuid.uuid4().hex}")
+        rows.write.parquet(staging)
         rows = spark.read.parquet(staging)
 
         if days:
@@ -203,8 +204,8 @@ class BreadcrumbStreamLoad:
             self.breadcrumbs().where(F.col("service_date").isin(days))
             .join(touched, "trip_id", "left_anti")
         )
-        staging = self.t.path("_staging/days")
-        kept.unionByName(content).write.mode("overwrite").parquet(staging)
+        staging = self.t.path(f"_staging/days/batch_id={batch_id}-{uuid.uuid4().hex}")
+        kept.unionByName(content).write.parquet(staging)
         write_day_versions(spark.read.parquet(staging), self.t.path("breadcrumb"),
                            "service_date", days, batch_id)
 
