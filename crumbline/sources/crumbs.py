@@ -14,7 +14,6 @@ from crumbline.functions.parse import (
     is_json_array_text,
     is_json_object_text,
     parse_crumb_objects,
-    typed_crumb_columns,
 )
 from crumbline.schemas import CRUMB_FIELDS, CRUMB_TEXT_SCHEMA
 from crumbline.sources.tables import keep_where
