@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crumbline.operators import speed, stops, validation
+from crumbline.operators import redundancy, speed, stops, validation
 from crumbline.sources import crumbs, pages, roster
 from crumbline.sources.tables import read_table, spread_small_scan
 
@@ -24,16 +24,20 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, root: str,
                  use_files: bool = True, use_messages: bool = True,
-                 share_records: bool = False):
+                 share_records: bool = False, drop_redundant: bool = False):
         """``share_records`` checkpoints the checked records once (to the shared
         ``spark.checkpoint.dir``) for queries that read them along two different
         shuffles, such as breadcrumb rows and placeholder trips; the sources are then
-        decoded once instead of once per use, and the lineage is cut there."""
+        decoded once instead of once per use, and the lineage is cut there.
+
+        ``drop_redundant`` keeps one record per vehicle, service day and second before
+        speeds are computed (off by default, as in the loads)."""
         self.spark = spark
         self.root = root
         self.use_files = use_files
         self.use_messages = use_messages
         self.share_records = share_records
+        self.drop_redundant = drop_redundant
 
     def table(self, name: str) -> DataFrame:
         table = read_table(self.spark, self.root, name)
@@ -68,10 +72,17 @@ class Inputs:
     def valid(self) -> DataFrame:
         return validation.valid_records(self.checked)
 
+    @cached_property
+    def speed_records(self) -> DataFrame:
+        """The valid records speeds are computed from."""
+        if self.drop_redundant:
+            return redundancy.as_records(redundancy.drop_redundant(self.valid))
+        return self.valid
+
     @cached_property
     def breadcrumbs(self) -> DataFrame:
         """Rows of the ``breadcrumb`` table."""
-        return speed.breadcrumb_rows(self.valid)
+        return speed.breadcrumb_rows(self.speed_records)
 
     # Stop events and trips ---------------------------------------------------
 

@@ -18,9 +18,6 @@ from crumbline.functions.parse import (
 from crumbline.schemas import CRUMB_FIELDS, CRUMB_TEXT_SCHEMA
 from crumbline.sources.tables import keep_where
 
-RECORD_KEY_COLUMNS = ("source", "source_id", "pos")
-
-
 def scan_crumb_files(files: DataFrame) -> DataFrame:
     """Parse fetched breadcrumb files into one row per object, or per rejected file.
 

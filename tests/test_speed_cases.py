@@ -61,3 +61,14 @@ def test_placeholder_vehicle_is_earliest_record(spark):
     row = speed.placeholder_trips(df, stored).collect()[0]
     assert (row["trip_id"], row["route_id"], row["vehicle_id"], row["service_key"],
             row["direction"]) == (11, -1, 3002, "Weekday", "Out")
+
+
+def test_redundant_records_dropped_before_speeds(spark):
+    from crumbline.operators import redundancy
+
+    # Two reports of the same vehicle second (made up), the later one further on.
+    df = spark.createDataFrame(_records([(100, 0), (105, 50), (105, 60), (110, 80)]),
+                               RAW_CRUMB_SCHEMA)
+    kept = redundancy.as_records(redundancy.drop_redundant(df))
+    speeds = [r["speed"] for r in speed.point_speeds(kept).orderBy("ACT_TIME").collect()]
+    assert speeds == [10, 10, 6]
