@@ -19,6 +19,18 @@ from crumbline.schemas import (
     INTEGER_FIELDS,
 )
 
+# Options passed to every ``from_json`` whose corrupt-record flag is read. They are the
+# defaults, but Spark prunes a ``from_json`` without options down to the single field a
+# query reads, and a pruned parse no longer flags type errors in the other fields; with
+# options set, every parse keeps its whole schema wherever the optimizer moves it.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+
+
+def read_json(text: Column, schema) -> Column:
+    """``from_json`` with the whole schema parsed in every use (see ``JSON_OPTIONS``)."""
+    return F.from_json(text, schema, JSON_OPTIONS)
+
+
 # Text the JSON reader produces for the bare non-numeric number tokens.
 _BARE_SPECIAL = r'^"(NaN|Infinity|-Infinity)"$'
 
@@ -101,7 +113,7 @@ def parse_crumb_objects(df: DataFrame, text_col: str) -> DataFrame:
     text = F.col(text_col)
     fast = df.select(
         "*",
-        F.from_json(text, CRUMB_TYPED_SCHEMA).alias("_fast"),
+        read_json(text, CRUMB_TYPED_SCHEMA).alias("_fast"),
         is_json_object_text(text).alias("_object_text"),
     )
     fast_ok = F.col("_fast").isNotNull() & F.col("_fast._corrupt_record").isNull()
@@ -109,7 +121,7 @@ def parse_crumb_objects(df: DataFrame, text_col: str) -> DataFrame:
         "*",
         fast_ok.alias("_fast_ok"),
         F.when(F.col("_object_text") & ~fast_ok,
-               F.from_json(text, CRUMB_TEXT_SCHEMA)).alias("_slow"),
+               read_json(text, CRUMB_TEXT_SCHEMA)).alias("_slow"),
     )
     slow_ok = F.col("_slow").isNotNull() & F.col("_slow._corrupt_record").isNull()
     decodable = F.col("_object_text") & (F.col("_fast_ok") | slow_ok)

@@ -14,6 +14,7 @@ from crumbline.functions.parse import (
     is_json_array_text,
     is_json_object_text,
     parse_crumb_objects,
+    read_json,
 )
 from crumbline.schemas import CRUMB_FIELDS, CRUMB_TEXT_SCHEMA
 from crumbline.sources.tables import keep_where
@@ -32,10 +33,10 @@ def scan_crumb_files(files: DataFrame) -> DataFrame:
     object_body = is_json_object_text(body)
     # A single-object body must parse on its own; an array body is checked by the
     # array parse, whose elements come back as canonical JSON text.
-    readable_object = object_body & F.from_json(body, CRUMB_TEXT_SCHEMA).getField(
+    readable_object = object_body & read_json(body, CRUMB_TEXT_SCHEMA).getField(
         "_corrupt_record").isNull()
     elements = (
-        F.when(is_json_array_text(body), F.from_json(body, "array<string>"))
+        F.when(is_json_array_text(body), read_json(body, "array<string>"))
         .when(readable_object, F.array(body))
     )
     # The reject flag is computed before the explode, so the exploded rows do not
