@@ -107,3 +107,13 @@ def test_payload_typing(spark, payload, decodable, fields):
         assert row[key] == value, key
     if not decodable:
         assert all(row[f] is None for f in CRUMB_FIELDS)
+
+
+def test_filtered_parse_keeps_fallback_values(spark):
+    # A made-up record whose METERS needs the text fallback; filtering on another field
+    # must not change how METERS is read.
+    df = spark.createDataFrame([(_payload(METERS="1200"),), (_payload(EVENT_NO_TRIP=5),)],
+                               "payload string")
+    parsed = parse_crumb_objects(df, "payload")
+    row = parsed.where(F.col("EVENT_NO_TRIP") == 200010105).select("METERS").collect()
+    assert [r["METERS"] for r in row] == [1200]
