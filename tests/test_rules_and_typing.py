@@ -110,8 +110,8 @@ def test_payload_typing(spark, payload, decodable, fields):
 
 
 def test_filtered_parse_keeps_fallback_values(spark):
-    # A made-up record whose METERS needs the text fallback; filtering on another field
-    # must not change how METERS is read.
+    # A made-up record whose METERS needs the text fallback; a filter on another field
+    # is applied over the parse and must not change how METERS is read.
     df = spark.createDataFrame([(_payload(METERS="1200"),), (_payload(EVENT_NO_TRIP=5),)],
                                "payload string")
     parsed = parse_crumb_objects(df, "payload")
