@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-less timestamps are interpreted in UTC, adaptive
 # execution re-plans joins and coalesces shuffle partitions at run time, and skewed
@@ -39,13 +39,21 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
-    It is read from ``spark.checkpoint.dir``; a deployment must set it to shared
-    storage that every executor can reach. Jobs never fall back to a machine-local
-    temporary folder.
+    It is read from ``spark.checkpoint.dir``. Where that is not set, a folder inside
+    ``spark.sql.warehouse.dir`` serves, which a cluster shares as well. Jobs never fall back
+    to a machine-local temporary folder.
     """
-    value = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    value = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage for job state")
+        value = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_job_state"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(value)
     return value.rstrip("/")
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, so that a lost executor costs
+    no more than the steps after it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
