@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.llm import mixing, quality_rules, url_filter
+from crumbline.llm import (
+    archives,
+    decontamination,
+    identifiers,
+    mixing,
+    quality_rules,
+    url_filter,
+)
+from crumbline.session import shared_dir
 from crumbline.sources.tables import read_table
 
 
@@ -26,3 +36,43 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         F.col("document.doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols",
         "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers of each document: counts and a digest of those written openly, and
+    the spans of all."""
+    found = identifiers.find_identifiers(read_table(spark, folder, "documents"))
+    open_spans = F.filter("spans", lambda span: ~span["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(open_spans, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(
+            ":", span["kind"], span["start"], span["end"])), ",")
+
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(listed(open_spans), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder and report what these hold."""
+    path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    archives.write_archive(read_table(spark, folder, "pages"), path)
+    page = r"<urn:page:([^#>]*)"
+    return archives.read_records(spark, path).select(
+        F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
+        "payload_bytes", "payload_digest", "record_type",
+        F.regexp_extract("refers_to", page, 1).try_cast("long").alias("refers_to"), "intact")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    judged = decontamination.judge_matches(
+        decontamination.benchmark_matches(docs, read_table(spark, folder, "benchmark")))
+    items = F.array_sort(F.array_distinct("items"))
+    return judged.select(
+        F.col("document.doc_id").alias("doc_id"), "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated")

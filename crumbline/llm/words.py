@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
 
@@ -126,7 +127,7 @@ def blocks(batches: Iterable[pa.RecordBatch], text: str,
     A text is never cut; one that is longer comes alone.
     """
     for batch in batches:
-        sizes = np.asarray(pa.compute.binary_length(batch.column(text)).fill_null(0))
+        sizes = np.asarray(pc.binary_length(batch.column(text)).fill_null(0))
         ends, start = np.cumsum(sizes, dtype=np.int64), 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
