@@ -12,7 +12,9 @@ from crumbline.llm import (
     decontamination,
     identifiers,
     mixing,
+    passages,
     quality_rules,
+    similarity,
     url_filter,
 )
 from crumbline.session import shared_dir
@@ -76,3 +78,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         F.col("document.doc_id").alias("doc_id"), "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return similarity.near_duplicates(read_table(spark, folder, "documents")).drop("text_key")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words repeated passages take in each document, and a digest of the rest."""
+    return passages.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
