@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crumbline.llm import mixing, quality_rules
+from crumbline.llm import decontamination, mixing, quality_rules, repeated_lines, similarity
 from crumbline.session import shared_dir
 from crumbline.sources.tables import read_table
 
@@ -22,6 +22,21 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return quality_rules.keep_good(docs)
 
 
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without lines that nearly repeat earlier ones."""
+    return repeated_lines.drop_repeated_lines(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return similarity.keep_one_of_each(docs)
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without notable parts of ``benchmark`` items."""
+    return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The weighted mix of all sources, as pieces of documents in training order."""
     return mixing.mixed_texts(docs)
@@ -29,6 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", drop_poor_text),
+    ("line dedup", drop_repeated_lines),
+    ("n-gram Jaccard join", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_text),
     ("source mix", mix_sources),
 ]
 

@@ -11,9 +11,11 @@ from crumbline.llm import (
     archives,
     decontamination,
     identifiers,
+    importance,
     mixing,
     passages,
     quality_rules,
+    repeated_lines,
     similarity,
     url_filter,
 )
@@ -89,3 +91,21 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words repeated passages take in each document, and a digest of the rest."""
     return passages.remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines with words of each document, and how many of them nearly repeat earlier ones."""
+    docs = read_table(spark, folder, "documents")
+    judged = repeated_lines.judge_lines(docs).groupBy(F.col("doc_id").alias("_id"), "text_key").agg(
+        F.count("*").alias("n_lines"), F.count_if("repeats").alias("n_removed"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("_key"))
+    return rows.join(judged, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("text_key")),
+                     "left").select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+                                    F.coalesce("n_removed", F.lit(0)).alias("n_removed"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample of documents that resemble those labelled as good and not toxic."""
+    labels = read_table(spark, folder, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("target"))
+    return importance.resample(read_table(spark, folder, "documents"), labels)

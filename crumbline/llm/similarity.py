@@ -201,15 +201,19 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.mode("component").alias("main")).where("least != most").select("shingle", "main"))
     apart = placed.join(split, "shingle")
+    # A pair is formed at its first common shingle only.
+    first = sets.select(F.col("node").alias("_node"), F.slice("shingles", F.lit(1), prefix.cast("int")).alias("prefix"))
+    apart = settle(apart.join(first, F.col("node") == F.col("_node")))
     outside = apart.where("component != main").select(
-        "shingle", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("left").alias("left_x"),
+        "shingle", F.col("prefix").alias("prefix_x"), F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("left").alias("left_x"),
         F.col("component").alias("component_x"))
     inside = apart.select(
-        F.col("shingle").alias("_shingle"), F.col("node").alias("y"), F.col("size").alias("size_y"),
+        F.col("shingle").alias("_shingle"), F.col("prefix").alias("prefix_y"), F.col("node").alias("y"), F.col("size").alias("size_y"),
         F.col("left").alias("left_y"), F.col("component").alias("component_y"))
     rest = outside.join(inside, (F.col("shingle") == F.col("_shingle"))
                         & (F.col("component_x") != F.col("component_y"))
-                        & (F.least("left_x", "left_y") >= needed(F.col("size_x"), F.col("size_y"), percent)))
+                        & (F.least("left_x", "left_y") >= needed(F.col("size_x"), F.col("size_y"), percent))
+                        & (F.get(F.array_intersect("prefix_x", "prefix_y"), F.lit(0)) == F.col("shingle")))
     rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     return edges.unionAll(verified(rest, sets, percent))
 
