@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.llm.words import ALPHANUMERIC, Words, blocks, split_words, window_hashes, window_starts
+from crumbline.llm.words import Words, blocks, split_words, window_hashes, window_starts
 from crumbline.session import settle
 
 BUCKETS = 1 << 20
@@ -23,7 +23,7 @@ PART = 1 << 13
 # Labelled documents that are used at most; they are sent to every executor.
 MAX_LABELLED = 1_000_000
 # Expected target count that outweighs the assumption of equal frequency.
-SMOOTHING = 10.0
+SMOOTHING = 1.0
 
 
 def ngram_buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +38,7 @@ def count_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), dtype=np.int64)
         for block in blocks(batches, "text"):
-            buckets, owner = ngram_buckets(split_words(block.column("text"), ALPHANUMERIC, lower=True))
+            buckets, owner = ngram_buckets(split_words(block.column("text"), lower=True))
             target = block.column("target").to_numpy(zero_copy_only=False)[owner]
             totals += np.stack([np.bincount(buckets[target], minlength=BUCKETS),
                                 np.bincount(buckets, minlength=BUCKETS)])
@@ -63,20 +63,30 @@ def count_ngrams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return target, everything
 
 
-def log_weights(docs: DataFrame, target: np.ndarray, everything: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``log_weight``, the log-probability ratio of target and all texts."""
-    expected = everything * (target.sum() / max(1, everything.sum()))
-    ratios = docs.sparkSession.sparkContext.broadcast(
-        np.log((target + SMOOTHING) / (expected + SMOOTHING)).astype(np.float32))
+def log_weights(docs: DataFrame, target: np.ndarray, everything: np.ndarray,
+                smoothing: float = SMOOTHING) -> DataFrame:
+    """``doc_id`` and ``log_weight``, the log-probability ratio of target and all texts.
+
+    Each document is judged by the others: its own n-grams are taken out of the counts, or those
+    that only it has would speak for it if it is a target document, and against it if not.
+    """
+    scale = target.sum() / max(1, everything.sum())
+    counts = docs.sparkSession.sparkContext.broadcast((target, everything))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of_target, of_all = counts.value
         for block in blocks(batches, "text"):
-            buckets, owner = ngram_buckets(split_words(block.column("text"), ALPHANUMERIC, lower=True))
-            weights = np.bincount(owner, ratios.value[buckets], minlength=block.num_rows)
+            buckets, owner = ngram_buckets(split_words(block.column("text"), lower=True))
+            distinct, own = np.unique(owner * BUCKETS + buckets, return_counts=True)
+            owner, buckets = np.divmod(distinct, BUCKETS)
+            is_target = block.column("target").to_numpy(zero_copy_only=False)[owner]
+            ratio = np.log((of_target[buckets] - own * is_target + smoothing)
+                           / (scale * (of_all[buckets] - own) + smoothing))
+            weights = np.bincount(owner, own * ratio, minlength=block.num_rows)
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(weights)], ["doc_id", "log_weight"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, log_weight double")
+    return docs.mapInArrow(score, f"doc_id {id_type}, log_weight double")
 
 
 def kth_largest(values: DataFrame, column: str, k: int, few: int = 10_000) -> float:
@@ -118,9 +128,9 @@ def resample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     wanted = F.broadcast(chosen.where("target").select(F.col("doc_id").alias("_id")))
     flagged = texts.join(wanted, F.col("doc_id") == F.col("_id"), "left").select(
-        "text", F.col("_id").isNotNull().alias("target"))
+        "doc_id", "text", F.col("_id").isNotNull().alias("target"))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) + 0.5) / float(1 << 53)
-    drawn = settle(log_weights(texts, *count_ngrams(flagged)).withColumn(
+    drawn = settle(log_weights(flagged, *count_ngrams(flagged.drop("doc_id"))).withColumn(
         "draw", F.col("log_weight") - F.ln(-F.ln(uniform))))
     k = round(share * drawn.count())
     cut = kth_largest(drawn, "draw", k) if k else float("inf")
