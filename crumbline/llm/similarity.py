@@ -32,7 +32,7 @@ from crumbline.session import settle
 
 SHINGLE = 5
 PERCENT = 80
-LEADERS = 3
+LEADERS = 8
 # Shingles that one index task holds at a time.
 BUCKET_SHINGLES = 2_000_000
 
