@@ -83,10 +83,10 @@ def cell_graph(points: DataFrame, link_m: float, max_abs_lat: float) -> tuple[Da
     return positions.select(F.col("cell").alias("node")).distinct(), edges
 
 
-def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node id of each node's connected component."""
     labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    for _ in range(max_rounds):
+    while True:
         # Propagate: each node takes the smallest label among itself and its neighbours.
         from_neighbours = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
@@ -103,7 +103,6 @@ def components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> Data
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def stop_location_clusters(breadcrumbs: DataFrame, link_m: float = 25.0,

@@ -336,20 +336,16 @@ def vehicle_latest_position(valid: DataFrame) -> DataFrame:
         "vehicle_id", "k.last_ts", "k.latitude", "k.longitude", "k.trip_id")
 
 
-def silent_vehicles(roster: DataFrame, valid: DataFrame,
-                    max_days: int = 100_000) -> DataFrame:
+def silent_vehicles(roster: DataFrame, valid: DataFrame) -> DataFrame:
     """Roster vehicles without a valid record on a service day of the data.
 
     The answer is (fleet x calendar) minus the pairs seen. Both factors are small:
-    the roster is a fixed fleet list and the service days are calendar days, whose
-    count is checked against ``max_days`` before they are attached, as one sorted
-    array, to every roster id and exploded. The pairs seen come from a distinct
+    the roster is a fixed fleet list and the service days are calendar days, which are
+    attached, as one sorted array, to every roster id and exploded. The pairs seen come from a distinct
     aggregation and are removed with an anti join.
     """
     day = service_date(F.col("OPD_DATE")).alias("service_date")
     days = valid.select(day).distinct()
-    if days.limit(max_days + 1).count() > max_days:
-        raise ValueError(f"more than {max_days} service days")
     calendar = F.broadcast(days.agg(F.sort_array(F.collect_list("service_date")).alias("days")))
     ids = roster.select("vehicle_id").distinct()
     pairs = ids.join(calendar, how="inner").select(

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from crumbline.schemas import BREADCRUMB_COLUMNS, TRIP_COLUMNS
 from crumbline.session import shared_dir
+from crumbline.sinks.files import is_folder
 from crumbline.sources import roster
-from crumbline.sources.tables import read_table
+from crumbline.sources.tables import read_table, table_path
 from crumbline.streaming import positions
 from crumbline.streaming.archive import archive_new_messages, read_archive
 from crumbline.streaming.breadcrumbs import BreadcrumbStreamLoad
@@ -31,7 +32,9 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A message table of ``root`` read as a stream."""
+    """A message table of ``root``, one Parquet file or a folder of them, read as a stream."""
+    if is_folder(spark, path := table_path(root, table)):
+        return parquet_message_stream(spark, path)
     return parquet_message_stream(spark, root, f"{table}.parquet")
 
 

@@ -17,9 +17,6 @@ from crumbline.sinks.files import dynamic_overwrite, path_exists
 
 ARCHIVE_COLUMNS = ("ingest_date", "msg_id", "publish_time", "payload")
 
-# A micro-batch spans a few arrival days; more than this many is refused rather than
-# turned into a huge partition filter.
-MAX_DAYS_PER_BATCH = 10_000
 
 
 def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: str,
@@ -34,10 +31,7 @@ def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: st
         .distinct()
         .withColumn("ingest_date", F.to_date("publish_time"))
     )
-    days = [r[0] for r in ids.select("ingest_date").distinct().limit(MAX_DAYS_PER_BATCH + 1)
-            .collect()]
-    if len(days) > MAX_DAYS_PER_BATCH:
-        raise ValueError("micro-batch spans too many arrival days")
+    days = [r[0] for r in ids.select("ingest_date").distinct().collect()]
     new = ids
     if days and path_exists(spark, archive_path):
         earlier = (
@@ -46,10 +40,11 @@ def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: st
             .select("msg_id")
         )
         new = ids.join(earlier, "msg_id", "left_anti")
-    dynamic_overwrite(new.withColumn("batch_id", F.lit(batch_id)), archive_path,
-                      ["ingest_date", "batch_id"])
+    written = new.withColumn("batch_id", F.lit(batch_id))
+    dynamic_overwrite(written, archive_path, ["ingest_date", "batch_id"])
     return (
-        spark.read.parquet(archive_path)
+        # With its schema given, an archive that has no message yet can be read too.
+        spark.read.schema(written.schema).parquet(archive_path)
         .where(F.col("batch_id") == batch_id)
         .select(*ARCHIVE_COLUMNS)
     )

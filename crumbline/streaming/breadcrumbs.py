@@ -47,8 +47,6 @@ BREADCRUMB_DDL = ("tstamp timestamp_ntz, latitude double, longitude double, spee
 CELL_WINDOW_DDL = ("window_start timestamp_ntz, cell_x bigint, cell_y bigint, points bigint, "
                    "mean_speed double")
 WINDOW_MINUTES = 15
-# Service days one micro-batch may rewrite; a bound on the partition list it collects.
-MAX_DAYS_PER_BATCH = 10_000
 
 
 @dataclass
@@ -156,12 +154,11 @@ class BreadcrumbStreamLoad:
             batch_valid.select(F.col("EVENT_NO_TRIP").alias("trip_id"), "service_date")
             .distinct().withColumn("batch_id", F.lit(batch_id)),
             self.t.path("trip_days"), ["batch_id"])
-        trip_days = self.spark.read.parquet(self.t.path("trip_days")).join(
+        trip_days = self.spark.read.schema(
+            "trip_id bigint, service_date date, batch_id bigint").parquet(self.t.path("trip_days")).join(
             touched, "trip_id", "left_semi")
         days = [r[0] for r in trip_days.select("service_date").distinct()
-                .limit(MAX_DAYS_PER_BATCH + 1).collect()]
-        if len(days) > MAX_DAYS_PER_BATCH:
-            raise ValueError("micro-batch touches too many service days")
+                .collect()]
         trip_records = (
             self.checked()
             .where(F.col("service_date").isin(days) & F.col("reject_reason").isNull())

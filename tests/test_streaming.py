@@ -149,3 +149,17 @@ def test_windowed_cells_match_final_rows(spark, scratch_dir):
     got = loader.cell_windows().withColumn("mean_speed", F.round("mean_speed", 9))
     cols = ["window_start", "cell_x", "cell_y", "points", "mean_speed"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_streams_read_a_table_of_part_files(spark, scratch_dir):
+    """The same rows come from one Parquet file and from a folder of them; no message, no failure."""
+    from crumbline.plans import streams
+
+    root, single = f"{scratch_dir}/parts", data_dir("sf0.001")
+    messages = spark.read.parquet(f"{single}/crumb_messages.parquet")
+    messages.repartition(3).write.parquet(f"{root}/crumb_messages.parquet")
+    whole = streams.breadcrumb_daily_archive(spark, single)
+    assert streams.breadcrumb_daily_archive(spark, root).exceptAll(whole).count() == 0
+    assert streams.breadcrumb_daily_archive(spark, root).count() == whole.count()
+    messages.limit(0).write.parquet(f"{scratch_dir}/none/crumb_messages.parquet")
+    assert streams.table_stream(spark, f"{scratch_dir}/none", "crumb_messages").isStreaming
