@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-less timestamps are interpreted in UTC, adaptive
@@ -52,8 +55,31 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, each query's shuffle files go as soon as its result is stored.
+
+    Otherwise they fill the executors' disks until the driver happens to collect garbage.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, so that a lost executor costs
     no more than the steps after it."""
     shared_dir(df.sparkSession)
-    return df.checkpoint()
+    with freed_shuffles(df.sparkSession):
+        return df.checkpoint()
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` as Parquet and return it as read from there."""
+    with freed_shuffles(df.sparkSession):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
