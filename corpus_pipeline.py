@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from crumbline.llm import decontamination, mixing, quality_rules, repeated_lines, similarity
-from crumbline.session import shared_dir
+from crumbline.session import shared_dir, store
 from crumbline.sources.tables import read_table
 
 
@@ -56,7 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     base = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{base}/stage-{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = store(stage(spark, docs, sf_dir), f"{base}/stage-{number}")
     return docs
