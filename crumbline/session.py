@@ -75,7 +75,8 @@ def settle(df: DataFrame) -> DataFrame:
     no more than the steps after it."""
     shared_dir(df.sparkSession)
     with freed_shuffles(df.sparkSession):
-        return df.checkpoint()
+        # The setting counts when a plan is made, so this takes a new one.
+        return df.select("*").checkpoint()
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
