@@ -1,4 +1,4 @@
-"""Shared fixtures: a local Spark session and the test table folders."""
+"""Shared fixtures: a local Spark session and scratch folders."""
 
 from __future__ import annotations
 
@@ -11,11 +11,6 @@ from pyspark.sql import SparkSession
 from crumbline.session import DEFAULT_CONF
 
 
-def data_dir(name: str) -> str:
-    """Folder of one table set under ``TEST_DATA_DIR`` (sf0.001, sf0.01, sf0.1, odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="crumbline-tests-")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import bruteforce as bf
 import pytest
-from conftest import data_dir
+from common import data_dir
 
 from crumbline.operators import validation
 from crumbline.plans.inputs import Inputs

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import data_dir
+from common import data_dir
 
 from crumbline.functions.geo import EARTH_RADIUS_M
 from crumbline.operators import clusters

@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
-from conftest import data_dir
+from common import data_dir
 
 from crumbline.functions.geo import EARTH_RADIUS_M
 from crumbline.operators import reports, stop_reports

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 
-from conftest import data_dir
+from common import data_dir
 
 from crumbline.plans import queries as q
 

@@ -7,7 +7,7 @@ import math
 from collections import Counter
 
 import bruteforce as bf
-from conftest import data_dir
+from common import data_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-from conftest import data_dir
+from common import data_dir
 from pyspark.sql import functions as F
 
 from crumbline.operators import messages, reports, speed, validation
