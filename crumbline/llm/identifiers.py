@@ -151,7 +151,7 @@ def normalise(text: str) -> Normalised | None:
         plain.rewrite((m.start(), m.end(), plain_character(m[0])) for m in UNUSUAL.finditer(text))
     plain.rewrite(spelled_digits(plain.text))
     plain.rewrite((m.start(), m.end(), "@") for m in DISGUISED_AT.finditer(plain.text) if m[0] != "@")
-    if plain.starts and "@" in plain.text:
+    if "@" in plain.text:
         plain.rewrite((m.start(), m.end(), ".") for m in DISGUISED_DOT.finditer(plain.text))
     return plain if plain.starts else None
 

@@ -39,6 +39,8 @@ def test_open_spans_equal_the_patterns(text):
     ("email", "jane.doe (at) example (dot) org"),
     ("email", "jane at example dot org"),
     ("email", "jаne@exаmple.org"),
+    ("email", "jane@example dot org"),
+    ("email", "jane@example[.]org"),
     ("ip", "one nine two dot zero dot two dot seven"),
     ("card", "４１１１ 1111 1111 1111"),
     ("phone", "plus four nine three zero one two three four five six"),
