@@ -159,7 +159,8 @@ def normalise(text: str) -> Normalised | None:
 def find_spans(text: str | None) -> list[dict]:
     """All identifiers of a text, by kind, then start. A null text has none.
 
-    A disguised one is added only where it overlaps no span of its kind that is there already.
+    A disguised one is left out only if it lies inside an open one of its kind. Where it reaches
+    further, the open one is a part of it, and both are given.
     """
     text = text or ""
     written, plain = identifiers(text), normalise(text)
@@ -169,7 +170,7 @@ def find_spans(text: str | None) -> list[dict]:
         own = [(start, end, False) for start, end in written[kind]]
         for start, end in hidden.get(kind, ()):
             start, end = plain.source_span(start, end)
-            if not any(start < e and s < end for s, e, _ in own):
+            if not any(s <= start and end <= e for s, e in written[kind]):
                 own.append((start, end, True))
         spans += [{"kind": kind, "start": s, "end": e, "disguised": d} for s, e, d in sorted(own)]
     return spans

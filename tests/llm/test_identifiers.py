@@ -51,6 +51,17 @@ def test_disguised_spans_cover_the_source(kind, hidden):
     assert [text[s["start"]:s["end"]] for s in spans] == [hidden]
 
 
+@pytest.mark.parametrize(("whole", "part"), [
+    ("jаne.doe@example.org", "ne.doe@example.org"),
+    ("jane@mail.exаmple.org", "jane@mail.ex"),
+    ("jane@mail.example dot org", "jane@mail.example"),
+])
+def test_wider_disguised_span_joins_the_open_one(whole, part):
+    text = f"Write to {whole}, or to joe@example.org."
+    found = {(text[s["start"]:s["end"]], s["disguised"]) for s in identifiers.find_spans(text)}
+    assert found == {(whole, True), (part, False), ("joe@example.org", False)}
+
+
 def test_plain_prose_has_none():
     text = "We met at noon at the old house. One or two of us, three at most, saw number 7 at home."
     assert identifiers.find_spans(text) == []
