@@ -22,11 +22,12 @@ from crumbline.operators.stop_reports import cell_int, trip_number
 FEATURES = ("route_index", "direction", "hour", "day_index", "route_speed")
 
 
-def stop_segments(stop_rows: DataFrame, max_segment_s: int = 3600) -> DataFrame:
+def stop_segments(stop_rows: DataFrame, max_segment_s: int | None = None) -> DataFrame:
     """Segments between consecutive stops of each trip and day, with travel seconds.
 
     A trip's stops on one day are bounded by its physical length, so the window over
-    them is small. Segments with a negative or implausibly long time are left out.
+    them is small. Segments with a negative time are left out, and those of more than
+    ``max_segment_s`` seconds if it is given.
     """
     visits = (
         stop_rows.where(F.col("page_date").isNotNull() & (trip_number() > 0))
@@ -51,12 +52,13 @@ def stop_segments(stop_rows: DataFrame, max_segment_s: int = 3600) -> DataFrame:
         F.lead("arrive_time").over(w).alias("next_arrive_time"),
     ).where(F.col("next_arrive_time").isNotNull())
     travel = F.col("next_arrive_time") - F.col("leave_time")
-    return segments.select(
+    timed = segments.select(
         "page_date", "trip_no", "route_number", "direction", "day_type",
         "location_id", "next_location_id",
         F.pmod(F.floor(F.col("leave_time") / 3600), F.lit(24)).cast("int").alias("hour"),
         travel.cast("double").alias("travel_s"),
-    ).where((F.col("travel_s") >= 0) & (F.col("travel_s") <= max_segment_s))
+    ).where(F.col("travel_s") >= 0)
+    return timed if max_segment_s is None else timed.where(F.col("travel_s") <= max_segment_s)
 
 
 def with_route_speed(segments: DataFrame, route_hour_speed: DataFrame) -> DataFrame:
