@@ -3,8 +3,9 @@
 Two smoothed variable-order Markov models are counted from the urls that rules accept and
 reject. A url without a rule is allowed when the mean log-likelihood ratio of its characters
 under the two models reaches a threshold, calibrated on labelled urls that the models have
-not seen. Counts are kept in a fixed number of hash buckets, so the models have the same size
-whatever the number of urls, and scoring needs no join.
+not seen. Every string is counted on its own, in a table that grows with the urls. A character's
+ratio depends on it and the few characters before it only, so it is worked out once for each
+distinct string and then joined with the urls.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.llm.text import ascii_lower, bind
+from crumbline.operators.joins import broadcast_if_small
+from crumbline.session import settle
 
-BUCKETS = 1 << 15
+# Characters before one that its probability depends on.
 ORDER = 4
 # Weight of a shorter context's estimate against the counts of a longer one.
 SMOOTHING = 2.0
@@ -60,57 +63,42 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def character_buckets(url: Column) -> Column:
-    """Per character of a url, the hash buckets of the character alone and with 1 to ORDER
-    characters before it. Letter case and digits' values are ignored."""
+def character_grams(url: Column) -> Column:
+    """Each character of a url, behind the ORDER characters before it. Letter case and digits'
+    values are ignored."""
     plain = F.translate(F.lower(F.coalesce(url, F.lit(""))), "123456789", "0" * 9)
+    return bind(F.concat(F.lit("^" * ORDER), plain, F.lit("$")), lambda padded: F.transform(
+        F.sequence(F.lit(1), F.length(padded) - ORDER),
+        lambda at: F.substring(padded, at, F.lit(ORDER + 1))))
 
-    def located(padded: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(ORDER + 1), F.length(padded)),
-            lambda at: F.array(*(
-                F.pmod(F.xxhash64(F.substring(padded, at - before, F.lit(before + 1))), F.lit(BUCKETS))
-                .cast("int") for before in range(ORDER + 1))))
 
-    return bind(F.concat(F.lit("^" * ORDER), plain, F.lit("$")), located)
+def log_ratios(grams: DataFrame, good: int, bad: int) -> DataFrame:
+    """``gram`` and ``ratio``, the log-likelihood ratio of its last character, accepted against
+    rejected.
 
-
-def count_buckets(labelled: DataFrame) -> dict[bool, list[int]]:
-    """Character counts of the accepted and of the rejected urls, one per bucket."""
-    counts: dict[bool, list[int]] = {True: [0] * BUCKETS, False: [0] * BUCKETS}
-    seen = labelled.select("accepted", F.explode(F.flatten("characters")).alias("bucket"))
-    for row in seen.groupBy("accepted", "bucket").count().toLocalIterator():
-        counts[row["accepted"]][row["bucket"]] = row["count"]
-    return counts
-
-
-def log_ratio(characters: Column, counts: dict[bool, list[int]]) -> Column:
-    """Mean log-likelihood ratio per character, accepted against rejected.
-
-    The estimate for each context length starts from that of the next shorter one, which
-    decides alone where the longer context was never seen.
+    ``grams`` has how often accepted (``good``) and rejected (``bad``) urls hold each; the numbers
+    are their sums. The estimate for each context length starts from that of the next shorter one,
+    which decides alone where the longer context was never seen.
     """
-    def log_probability(model: Column, total: int, at: Column, before: Column) -> Column:
-        p = (F.get(model, F.get(at, 0)) + 1) / F.lit(float(total + 256))
-        for length in range(1, ORDER + 1):
-            context = F.coalesce(F.get(model, F.get(before, length - 1)), F.lit(0))
-            p = (F.get(model, F.get(at, length)) + SMOOTHING * p) / (
-                F.greatest(context, F.get(model, F.get(at, length))) + SMOOTHING)
+    lengths = range(1, ORDER + 1)
+    ends = [F.substring("gram", ORDER + 2 - n, n) for n in lengths]
+    contexts = [F.substring("gram", ORDER + 1 - n, n) for n in lengths]
+    shorter = settle(grams.where("good + bad > 0").select(F.explode(F.array(*ends)).alias("part"), "good", "bad")
+                     .groupBy("part").agg(F.sum("good").alias("part_good"), F.sum("bad").alias("part_bad")))
+    parts = grams.select("*", F.posexplode(F.array(*ends, *contexts)).alias("slot", "part"))
+    found = parts.join(broadcast_if_small(shorter), "part", "left").groupBy("gram", "good", "bad").agg(*(
+        F.coalesce(F.max(F.when(F.col("slot") == slot, F.col(f"part_{side}"))), F.lit(0)).alias(f"{side}_{slot}")
+        for side in ("good", "bad") for slot in range(2 * ORDER)))
+
+    def log_probability(side: str, total: int) -> Column:
+        seen = [F.col(f"{side}_{slot}") for slot in range(ORDER)] + [F.col(side)]
+        p = (seen[0] + 1) / F.lit(float(total + 256))
+        for n in lengths:
+            context = F.col(f"{side}_{ORDER + n - 1}")
+            p = (seen[n] + SMOOTHING * p) / (F.greatest(context, seen[n]) + SMOOTHING)
         return F.ln(p)
 
-    def table(accepted: bool) -> Column:
-        return F.split(F.lit(",".join(map(str, counts[accepted]))), ",").cast("array<int>")
-
-    # Every character is counted once for each context length.
-    total = {side: sum(values) // (ORDER + 1) for side, values in counts.items()}
-
-    def mean(good: Column, bad: Column) -> Column:
-        ratios = F.transform(characters, lambda at, i: (
-            log_probability(good, total[True], at, F.get(characters, i - 1))
-            - log_probability(bad, total[False], at, F.get(characters, i - 1))))
-        return F.aggregate(ratios, F.lit(0.0), lambda a, b: a + b) / F.size(characters)
-
-    return bind(table(True), lambda good: bind(table(False), lambda bad: mean(good, bad)))
+    return found.select("gram", (log_probability("good", good) - log_probability("bad", bad)).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url",
@@ -128,18 +116,23 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url",
                          url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     host, path = F.col("host"), F.col("path")
     fitting = [(rule, rule.fits(host, path)) for rule in by_length]
-    ruled = parts.select(
+    ruled = settle(parts.select(
         "*", F.coalesce(*(F.when(fits, str(rule)) for rule, fits in fitting), F.lit(None)).alias("rule"),
         F.coalesce(*(F.when(fits, rule.allow) for rule, fits in fitting), F.lit(None)).alias("accepted"),
-        character_buckets(F.col("url")).alias("characters"))
-    labelled = ruled.where("accepted is not null")
+        F.monotonically_increasing_id().alias("row")))
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
-    counts = count_buckets(labelled.where(~held_out))
-    scored = ruled.withColumn("score", log_ratio(F.col("characters"), counts))
+    characters = ruled.select("row", F.when(~held_out, F.col("accepted")).alias("accepted"),
+                              F.explode(character_grams(F.col("url"))).alias("gram"))
+    grams = settle(characters.groupBy("gram").agg(
+        F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")))
+    good, bad = (total or 0 for total in grams.agg(F.sum("good"), F.sum("bad")).first())
+    ratios = broadcast_if_small(settle(log_ratios(grams, good, bad)))
+    scores = characters.join(ratios, "gram").groupBy("row").agg(F.avg("ratio").alias("score"))
+    scored = settle(ruled.join(scores, "row"))
     low, high = scored.where(held_out).agg(
         F.percentile_approx(F.when(F.col("accepted"), F.col("score")), 1 - sure, 10000),
         F.percentile_approx(F.when(~F.col("accepted"), F.col("score")), sure, 10000)).first()
-    trained = all(map(any, counts.values())) and None not in (low, high)
+    trained = good and bad and None not in (low, high)
     by_model = (F.col("score") >= (low + high) / 2) | (host == "") if trained else F.lit(True)
     return scored.select(
         "page_id", "host", "path", "rule",

@@ -1,3 +1,10 @@
+import math
+import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
 from crumbline.llm import url_filter
 
 
@@ -30,5 +37,33 @@ def test_model_separates_unseen_urls(spark):
     assert sum(right) >= 36
 
 
+def test_scores_equal_exact_counts(spark):
+    """Made-up urls of random letters, which hold tens of thousands of distinct strings."""
+    chance = random.Random(4)
+    urls = ["http://{}.{}/{}".format("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=12)), end,
+                                     "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=25)))
+            for end in ("com", "net/es", "org") for _ in range(300)]
+    held_out = {r["url"] for r in spark.createDataFrame([(url,) for url in urls], "url string").where(
+        F.pmod(F.xxhash64("url"), F.lit(5)) == 0).collect()}
+    counts = {"com": Counter(), "net": Counter()}
+    for url in urls:
+        side, padded = url[20:23], f"^^^^{url}$"
+        if side in counts and url not in held_out:
+            counts[side].update(padded[at - n:at + 1] for at in range(4, len(padded)) for n in range(5))
+
+    def log_probability(seen, text):
+        p = (seen[text[-1]] + 1) / (sum(seen.values()) / 5 + 256)
+        for n in range(1, 5):
+            count = seen[text[-n - 1:]]
+            p = (count + 2 * p) / (max(count, seen[text[-n - 1:-1]]) + 2)
+        return math.log(p)
+
+    found = verdicts(spark, urls)
+    for i, url in enumerate(urls):
+        grams = [f"^^^^{url}$"[at:at + 5] for at in range(len(url) + 1)]
+        ratios = [log_probability(counts["com"], g) - log_probability(counts["net"], g) for g in grams]
+        assert found[i]["score"] == pytest.approx(sum(ratios) / len(ratios), abs=1e-9)
+
+
 def test_empty_table(spark):
     assert verdicts(spark, []) == {}
