@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from crumbline.llm import (
     quality_rules,
     repeated_lines,
     similarity,
+    token_files,
     url_filter,
 )
 from crumbline.session import shared_dir
@@ -109,3 +111,16 @@ def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").select(
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("target"))
     return importance.resample(read_table(spark, folder, "documents"), labels)
+
+
+def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files and report what these hold.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default ``TOKENIZER_DIR``.
+    """
+    path = f"{shared_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(
+        read_table(spark, folder, "documents"), path,
+        f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
