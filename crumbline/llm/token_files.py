@@ -63,11 +63,12 @@ def encode(docs: DataFrame, tokenizer: str, end_id: int | None = None, width: in
 def train_dictionary(encoded: DataFrame) -> bytes:
     """A zstandard dictionary for id arrays, or no bytes if there are too few to train on.
 
-    ``SAMPLE_DOCUMENTS`` documents of at most ``SAMPLE_BYTES``, the first by a hash of their ids,
-    bound the sample whatever the size of the corpus.
+    ``SAMPLE_DOCUMENTS`` different documents of at most ``SAMPLE_BYTES``, the first by a hash of their
+    ids, bound the sample whatever the size of the corpus.
     """
-    sample = encoded.where(F.octet_length("ids") <= SAMPLE_BYTES).select("ids").orderBy(
-        F.xxhash64("ids"), "ids").limit(SAMPLE_DOCUMENTS).collect()
+    short = encoded.where(F.octet_length("ids") <= SAMPLE_BYTES).select(F.xxhash64("ids").alias("hash"), "ids")
+    hashes = [row["hash"] for row in short.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCUMENTS).collect()]
+    sample = short.where(F.col("hash") <= max(hashes, default=0)).dropDuplicates(["hash"]).sort("hash").collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(row["ids"]) for row in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):

@@ -26,7 +26,7 @@ LETTER_LEADS = np.isin(np.arange(256), [0xC3, 0xC4, 0xC5, 0xD0, 0xD1])
 ASCII_LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 # Parts whose ids a Python process remembers, some 200 bytes each. The first parts met are the most
 # frequent ones, so later ones are encoded anew instead of replacing them.
-REMEMBERED_PARTS = 1_000_000
+REMEMBERED_PARTS = 400_000
 
 
 @dataclass
@@ -129,7 +129,10 @@ class ByteTokenizer(Tokenizer):
         self.model.encode_special_tokens = plain_specials
 
     def ids(self, texts: list[str]) -> Iterable[list[int]]:
-        return (e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False))
+        # The library's results take far more memory than their ids, so few exist at a time.
+        for start in range(0, len(texts), 10_000):
+            for found in self.model.encode_batch_fast(texts[start:start + 10_000], add_special_tokens=False):
+                yield found.ids
 
     @cached_property
     def token_bytes(self) -> pa.Array:
