@@ -20,6 +20,7 @@ from crumbline.llm import (
     similarity,
     token_files,
     url_filter,
+    whitening,
 )
 from crumbline.session import shared_dir
 from crumbline.sources.tables import read_table
@@ -124,3 +125,32 @@ def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
         f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=2)
     return token_files.read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened components of each embedding, taken as whole numbers: 64ths, plus a million.
+
+    ``deviation`` is null where it exceeds 64 bits.
+    """
+    vectors = whitening.usable(read_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    bound = float(1 << 52)
+
+    def whole(entry: Column) -> Column:
+        scaled = F.greatest(F.least(entry.cast("double") * 64, F.lit(bound)), F.lit(-bound))
+        return (F.floor(scaled) + 1_000_000).cast("double")
+
+    vectors = vectors.withColumn("embedding", F.transform("embedding", whole))
+    model = whitening.fit(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                     "explained double, identity_error double")
+
+    totals = F.array(*[F.lit(int(total)) for total in model.totals])
+    apart = F.zip_with("embedding", totals, lambda x, total: F.try_subtract(
+        F.try_multiply(x.cast("long"), F.lit(model.count)), total))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    found = whitening.whiten(vectors.withColumn("deviation", deviation), model)
+    explained = F.array(*[F.lit(float(share)) for share in model.explained])
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))

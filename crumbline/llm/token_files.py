@@ -193,10 +193,10 @@ def read_token_files(spark: SparkSession, path: str, width: int = 2, id_type: st
                     ["id", "shard", "start", "n_tokens", "ids"])
                 before += int(counts.sum())
 
-    # One row a file: few enough to add up in one task.
+    # One row a file of some megabytes: few enough to add up in one task and to send to all.
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.mapInArrow(totals, "shard long, total long").select(
         F.col("shard").alias("_shard"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
     found = files.mapInArrow(documents, f"id {id_type}, shard long, start long, n_tokens long, ids binary")
-    return found.join(starts, F.col("shard") == F.col("_shard")).select(
+    return found.join(F.broadcast(starts), F.col("shard") == F.col("_shard")).select(
         "id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids")

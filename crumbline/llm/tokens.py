@@ -8,8 +8,9 @@ Most parts repeat, and only distinct ones are encoded.
 
 from __future__ import annotations
 
+import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -23,10 +24,11 @@ ENDS = np.isin(np.arange(256), list(b" \t\n\r.,;:!?)"))
 # First bytes of two that write U+00C0 to U+017F and U+0400 to U+047F: letters, but for the signs
 # U+00D7 and U+00F7, whose second bytes are 0x97 and 0xB7.
 LETTER_LEADS = np.isin(np.arange(256), [0xC3, 0xC4, 0xC5, 0xD0, 0xD1])
+PLAIN_WORD = re.compile(" ?[A-Za-z]+").fullmatch
 ASCII_LETTERS = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 # Parts whose ids a Python process remembers, some 200 bytes each. The first parts met are the most
 # frequent ones, so later ones are encoded anew instead of replacing them.
-REMEMBERED_PARTS = 400_000
+REMEMBERED_PARTS = 500_000
 
 
 @dataclass
@@ -106,12 +108,12 @@ class Tokenizer:
 
     def encode(self, distinct: pa.Array) -> Tokens:
         texts, known = distinct.to_numpy(zero_copy_only=False), self.known
-        new = [text for text in texts if text not in known]
-        found = dict(zip(new, (array("I", ids).tobytes() for ids in self.ids(new))))
-        if len(known) < REMEMBERED_PARTS:
-            known |= found
-            found = {}
-        ids = [known.get(text) or found.get(text, b"") for text in texts]
+        ids = [known.get(text) for text in texts]
+        new = [k for k, found in enumerate(ids) if found is None]
+        for k, found in zip(new, self.ids([texts[k] for k in new])):
+            ids[k] = array("I", found).tobytes()
+            if len(known) < REMEMBERED_PARTS:
+                known[texts[k]] = ids[k]
         return Tokens(np.frombuffer(b"".join(ids), np.uint32), lists([len(i) // 4 for i in ids]))
 
 
@@ -128,11 +130,15 @@ class ByteTokenizer(Tokenizer):
         self.model = tokenizers.Tokenizer.from_file(path)
         self.model.encode_special_tokens = plain_specials
 
-    def ids(self, texts: list[str]) -> Iterable[list[int]]:
-        # The library's results take far more memory than their ids, so few exist at a time.
-        for start in range(0, len(texts), 10_000):
-            for found in self.model.encode_batch_fast(texts[start:start + 10_000], add_special_tokens=False):
-                yield found.ids
+    def ids(self, texts: list[str]) -> Iterator[list[int]]:
+        # The model takes a plain word as it is, but for the space before it, and does so faster.
+        # Of anything else the library's results take much memory, so few exist at a time.
+        other = [text for text in texts if not PLAIN_WORD(text)]
+        encoded = (found.ids for start in range(0, len(other), 10_000)
+                   for found in self.model.encode_batch_fast(other[start:start + 10_000], add_special_tokens=False))
+        word = self.model.model.tokenize
+        for text in texts:
+            yield [t.id for t in word(text.replace(" ", "Ġ"))] if PLAIN_WORD(text) else next(encoded)
 
     @cached_property
     def token_bytes(self) -> pa.Array:
