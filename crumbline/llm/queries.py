@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbline.llm import (
+    alignment,
     archives,
     decontamination,
     identifiers,
@@ -22,7 +23,7 @@ from crumbline.llm import (
     url_filter,
     whitening,
 )
-from crumbline.session import shared_dir
+from crumbline.session import shared_dir, store
 from crumbline.sources.tables import read_table
 
 
@@ -154,3 +155,18 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation",
         "whitened", F.get(explained, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, and how common that is.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default ``TOKENIZER_DIR``.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_texts(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                    f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    stored = store(aligned.withColumn("groups_sha256", digest).drop("groups"),
+                   f"{shared_dir(spark)}/token-links-{uuid.uuid4().hex}")
+    return alignment.score_links(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
