@@ -35,9 +35,10 @@ from crumbline.schemas import (
 
 TRIP = "EVENT_NO_TRIP"
 SECOND = "ACT_TIME"
-# Order of points within a trip; the trailing columns only make ties reproducible.
-POINT_ORDER = ("METERS", "GPS_LATITUDE", "GPS_LONGITUDE",
-               "OPD_DATE", "VEHICLE_ID", "EVENT_NO_STOP", "GPS_SATELLITES", "GPS_HDOP")
+# Order of points within a second of a trip. Ties go by service day, then by the trailing columns, which
+# only make what is left reproducible.
+POINT_ORDER = ("METERS", "GPS_LATITUDE", "GPS_LONGITUDE")
+TIE_ORDER = ("OPD_DATE", "VEHICLE_ID", "EVENT_NO_STOP", "GPS_SATELLITES", "GPS_HDOP")
 
 
 def _same_second_speed(delta: F.Column) -> F.Column:
@@ -53,7 +54,8 @@ def point_speeds(valid: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFram
     restart at those boundaries; by default a trip is the whole ``EVENT_NO_TRIP``.
     """
     trip_keys = [TRIP, *extra_keys]
-    second = Window.partitionBy(*trip_keys, SECOND).orderBy(*POINT_ORDER)
+    second = Window.partitionBy(*trip_keys, SECOND).orderBy(
+        *POINT_ORDER, service_date(F.col("OPD_DATE")), *TIE_ORDER)
     whole_second = second.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The group leader is the row without a predecessor in its second. It is found
     # with lag (METERS is never null in valid records) rather than a row-number

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbline.functions import geo
+from crumbline.functions.times import service_date
 from crumbline.operators import (
     clusters,
     geojson,
@@ -28,10 +29,10 @@ from crumbline.operators import (
     travel_time,
     validation,
 )
-from crumbline.plans import jobs
+from crumbline.plans import increments, jobs
 from crumbline.plans.inputs import Inputs
 from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS, TRIP_COLUMNS
-from crumbline.session import shared_dir
+from crumbline.session import shared_dir, store
 from crumbline.sources import crumbs, dumps, feeds, pages
 
 # Default map box of the speed queries: longitude and latitude bounds, inclusive.
@@ -320,6 +321,26 @@ def stop_arrival_timestamp(spark: SparkSession, root: str) -> DataFrame:
     return stop_reports.stop_arrival_timestamps(Inputs(spark, root).stop_rows)
 
 
+def breadcrumb_incremental_load(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
+    """Counts of the loads that add breadcrumbs to the tables, one arrival day after another.
+
+    ``tables`` is the folder of the job's tables. A later call with the same one loads only days that
+    are not loaded yet; by default each call starts new tables.
+    """
+    inputs = Inputs(spark, root)
+    folder = tables or f"{shared_dir(spark)}/incremental-{uuid.uuid4().hex}"
+    raw = crumbs.arrived_records(inputs.table("crumb_files"), inputs.table("crumb_messages"))
+    valid = validation.valid_records(validation.validate(raw, inputs.roster)).withColumn(
+        "service_date", service_date(F.col("OPD_DATE")))
+    run = f"{folder}/_input/{uuid.uuid4().hex}"
+    valid.write.partitionBy("arrived").parquet(f"{run}/records")
+    records = spark.read.schema(valid.schema).parquet(f"{run}/records")
+    loaded = increments.load_by_arrival(spark, folder, records, store(inputs.trips_after_stops, f"{run}/trips"))
+    return loaded.loads().select(
+        F.to_date(F.col("load_id").cast("string"), "yyyyMMdd").alias("load_date"),
+        "records", "rows_added", "rows_removed", "rows_total", "trips_inserted")
+
+
 def headway_by_stop(spark: SparkSession, root: str) -> DataFrame:
     """Headways between bus arrivals per stop, route, direction and day."""
     return stop_reports.headway_by_stop(Inputs(spark, root).stop_rows)

@@ -134,3 +134,12 @@ def raw_records(files: DataFrame | None, messages: DataFrame | None) -> DataFram
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def arrived_records(files: DataFrame, messages: DataFrame) -> DataFrame:
+    """All typed raw records with ``arrived``: the date of their message's publication or of their
+    file's last change."""
+    dates = files.select(F.col("file_path").alias("_path"), F.to_date("modified_at").alias("arrived"))
+    from_files = file_records(files).join(dates, F.col("file_path") == F.col("_path"))
+    from_messages = message_records(messages).withColumn("arrived", F.to_date("publish_time"))
+    return from_files.select("arrived", *CRUMB_FIELDS).unionByName(from_messages.select("arrived", *CRUMB_FIELDS))

@@ -153,7 +153,7 @@ def breadcrumb_rows(valid):
     rows = []
     for trip, pts in by_trip.items():
         pts.sort(key=lambda r: (r["ACT_TIME"], r["METERS"], r["GPS_LATITUDE"], r["GPS_LONGITUDE"],
-                                r["OPD_DATE"], r["VEHICLE_ID"], r["EVENT_NO_STOP"],
+                                service_day(r["OPD_DATE"]), r["OPD_DATE"], r["VEHICLE_ID"], r["EVENT_NO_STOP"],
                                 r["GPS_SATELLITES"], r["GPS_HDOP"]))
         speeds = [None] * len(pts)
         for i in range(1, len(pts)):
