@@ -3,7 +3,8 @@
 Tables under ``root``, every one with a partition for each load:
 
 - ``records``: the valid records of each load, by service day;
-- ``trip``: trips that the load found unknown;
+- ``trip``: each trip that the load has records of and the first trip table lacks, with its earliest
+  vehicle in the load, and whether earlier loads knew it;
 - ``changes``: breadcrumb rows that the load added or removed, by service day;
 - ``breadcrumb``: the new content of the service days that the load changed. A day's current rows
   are those of the last load that changed it;
@@ -18,18 +19,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.operators import increment, speed
-from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS, TRIP_COLUMNS
+from crumbline.operators import increment
+from crumbline.schemas import (
+    BREADCRUMB_COLUMNS,
+    CRUMB_FIELDS,
+    PLACEHOLDER_DIRECTION,
+    PLACEHOLDER_ROUTE,
+    PLACEHOLDER_SERVICE_KEY,
+    TRIP_COLUMNS,
+)
 from crumbline.session import freed_shuffles
 from crumbline.sinks.files import dynamic_overwrite, path_exists
-from crumbline.sources import crumbs
 
 ROWS = "tstamp timestamp_ntz, latitude double, longitude double, speed double, trip_id bigint"
 SCHEMAS = {
     "records": "EVENT_NO_TRIP bigint, EVENT_NO_STOP bigint, OPD_DATE string, VEHICLE_ID bigint, METERS bigint, "
                "ACT_TIME bigint, GPS_LONGITUDE double, GPS_LATITUDE double, GPS_SATELLITES double, GPS_HDOP double, "
                "service_date date, load_id int",
-    "trip": "trip_id bigint, route_id bigint, vehicle_id bigint, service_key string, direction string, load_id int",
+    "trip": "trip_id bigint, first struct<ACT_TIME: bigint, METERS: bigint, VEHICLE_ID: bigint>, known boolean, "
+            "load_id int",
     "changes": f"{ROWS}, change bigint, service_date date, load_id int",
     "breadcrumb": f"{ROWS}, service_date date, load_id int",
     "loads": "records bigint, rows_added bigint, rows_removed bigint, rows_total bigint, trips_inserted bigint, "
@@ -66,20 +74,35 @@ class IncrementalTables:
         return self._read("breadcrumb", before).join(last, ["service_date", "load_id"], "left_semi").select(
             "service_date", *BREADCRUMB_COLUMNS)
 
-    def trips(self, before: int | None = None) -> DataFrame:
-        """The current trip table."""
-        return self.first_trips.unionByName(self._read("trip", before).select(*TRIP_COLUMNS))
+    def trips(self) -> DataFrame:
+        """The current trip table. A trip that only breadcrumbs name has the vehicle of its earliest
+        record in all loads."""
+        firsts = self._read("trip").groupBy("trip_id").agg(F.min("first").alias("first"))
+        return self.first_trips.unionByName(firsts.select(
+            "trip_id", F.lit(PLACEHOLDER_ROUTE).cast("long").alias("route_id"), F.col("first.VEHICLE_ID").alias("vehicle_id"),
+            F.lit(PLACEHOLDER_SERVICE_KEY).alias("service_key"), F.lit(PLACEHOLDER_DIRECTION).alias("direction")))
+
+    def _trip_log(self, load_id: int, records: DataFrame) -> DataFrame:
+        known = self._read("trip", load_id).select("trip_id").distinct().withColumn("known", F.lit(True))
+        firsts = records.groupBy(F.col("EVENT_NO_TRIP").alias("trip_id")).agg(
+            F.min(F.struct("ACT_TIME", "METERS", "VEHICLE_ID")).alias("first"))
+        return firsts.join(self.first_trips.select("trip_id"), "trip_id", "left_anti").join(
+            known, "trip_id", "left").select("trip_id", "first", F.coalesce("known", F.lit(False)).alias("known"))
 
     def loads(self) -> DataFrame:
         """The counts of all finished loads."""
         return self._read("loads")
 
+    def changes(self, load_id: int) -> DataFrame:
+        """Breadcrumb rows that a load added or removed."""
+        return self._read("changes").where(F.col("load_id") == load_id)
+
     def add(self, load_id: int, records: DataFrame) -> None:
         """Add valid ``records`` as load ``load_id``; loads are added in order of their numbers."""
         if not self.loads().where(F.col("load_id") == load_id).isEmpty():
             return
         new = self._write(records.select(*CRUMB_FIELDS, "service_date"), "records", load_id, ("service_date",))
-        trips = self._write(speed.placeholder_trips(new, self.trips(load_id)), "trip", load_id)
+        trips = self._write(self._trip_log(load_id, new), "trip", load_id).where(~F.col("known"))
         changes = self._write(increment.row_changes(self._read("records", load_id), new), "changes", load_id,
                               ("service_date",))
         days = changes.select("service_date").distinct()

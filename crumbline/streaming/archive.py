@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.sinks.files import dynamic_overwrite, path_exists
+from crumbline.sinks.files import dynamic_overwrite, path_exists, read_parquet_or_empty
 
 ARCHIVE_COLUMNS = ("ingest_date", "msg_id", "publish_time", "payload")
-
+ARCHIVE_DDL = "ingest_date date, msg_id bigint, publish_time timestamp_ntz, payload string"
 
 
 def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: str,
@@ -31,15 +31,12 @@ def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: st
         .distinct()
         .withColumn("ingest_date", F.to_date("publish_time"))
     )
-    days = [r[0] for r in ids.select("ingest_date").distinct().collect()]
     new = ids
-    if days and path_exists(spark, archive_path):
-        earlier = (
-            spark.read.parquet(archive_path)
-            .where(F.col("ingest_date").isin(days) & (F.col("batch_id") < batch_id))
-            .select("msg_id")
-        )
-        new = ids.join(earlier, "msg_id", "left_anti")
+    if path_exists(spark, archive_path):
+        archived = spark.read.schema(f"{ARCHIVE_DDL}, batch_id int").parquet(archive_path)
+        # The join on the day lets Spark read only the partitions of the batch's own days.
+        new = ids.join(archived.where(F.col("batch_id") < batch_id).select("ingest_date", "msg_id"),
+                       ["ingest_date", "msg_id"], "left_anti")
     written = new.withColumn("batch_id", F.lit(batch_id))
     dynamic_overwrite(written, archive_path, ["ingest_date", "batch_id"])
     return (
@@ -52,7 +49,7 @@ def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: st
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """Every archived message once: ``ingest_date, msg_id, publish_time, payload``."""
-    return spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
+    return read_parquet_or_empty(spark, archive_path, ARCHIVE_DDL).select(*ARCHIVE_COLUMNS)
 
 
 def archive_stream(stream: DataFrame, archive_path: str, checkpoint: str):

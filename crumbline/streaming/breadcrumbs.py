@@ -1,226 +1,126 @@
 """Continuous breadcrumb load that stays equal to a batch load of everything received.
 
-Speeds depend on a point's neighbours within its whole trip, so a late point changes
-rows that were already written. Each micro-batch therefore:
+Each micro-batch
 
 1. archives its new messages (exactly once, see :mod:`crumbline.streaming.archive`);
-2. quarantines undecodable payloads and writes the checked records of the batch,
-   partitioned by service day, plus a small (trip, service day) index;
-3. finds the trips it touches, reads their earlier records from only the days the index
-   names, and recomputes their placeholder trips, breadcrumb rows and per-trip
-   summaries over all their valid records so far;
-4. writes a new version of only the ``breadcrumb`` partitions of the service days those
-   trips cover (built in a staging copy, since a table is not rewritten while it is
-   read) and records the rewrite in a day log, then recomputes the heat-map windows of
-   the affected days. The current table is, per service day, the latest version; a
-   day whose rows all disappeared has a logged version with no rows.
-
-Every write is keyed by the batch id, so a batch replayed after a failure rewrites
-the same partitions. Placeholder trips and trip summaries are kept as per-batch logs;
-the current value of a trip is the one from the latest batch that touched it.
+2. quarantines undecodable payloads and counts the outcomes of the data rules;
+3. adds its valid records to the tables as one load (see :mod:`crumbline.plans.increments`), which
+   changes only the rows whose speed the new points affect and rewrites only those rows' service days;
+4. brings the per-trip summaries and heat-map windows with changed rows up to date.
+
+Every write is keyed by the batch id, so a batch replayed after a failure rewrites the same partitions.
+Summaries and windows are logs: the current value of a key is the one of the last batch that changed it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbline.functions.geo import grid_cell
 from crumbline.functions.times import service_date
-from crumbline.operators import reports, speed, validation
-from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS, TRIP_COLUMNS
-from crumbline.sinks.files import (
-    dynamic_overwrite,
-    path_exists,
-    read_day_versions,
-    write_day_versions,
-)
+from crumbline.operators import reports, validation
+from crumbline.plans.increments import IncrementalTables
+from crumbline.schemas import CRUMB_FIELDS
+from crumbline.sinks.files import dynamic_overwrite, read_parquet_or_empty
 from crumbline.sources import crumbs
-from crumbline.streaming.archive import archive_new_messages
+from crumbline.streaming.archive import ARCHIVE_DDL, archive_new_messages
 
-BREADCRUMB_DDL = ("tstamp timestamp_ntz, latitude double, longitude double, speed double, "
-                  "trip_id bigint")
-CELL_WINDOW_DDL = ("window_start timestamp_ntz, cell_x bigint, cell_y bigint, points bigint, "
-                   "mean_speed double")
 WINDOW_MINUTES = 15
-
-
-@dataclass
-class BreadcrumbStreamTables:
-    """Locations of the streaming load's tables under ``root``."""
-
-    root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
-
-
-def _latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the latest batch per key from a per-batch log."""
-    latest = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+WINDOW_KEYS = ("window_start", "cell_x", "cell_y")
+LOGS = {
+    "outcomes": "outcome string, records bigint, batch_id int",
+    "summaries": "trip_id bigint, points bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, duration_s bigint, "
+                 "mean_speed double, max_speed double, infinite_points bigint, negative_points bigint, batch_id int",
+    "windows": "window_start timestamp_ntz, cell_x bigint, cell_y bigint, points bigint, mean_speed double, "
+               "batch_id int",
+}
 
 
 class BreadcrumbStreamLoad:
-    """The ``foreachBatch`` logic of the breadcrumb stream."""
+    """The ``foreachBatch`` logic of the breadcrumb stream.
+
+    ``keep`` names what is kept current beside the tables: ``summaries``, ``windows``, both or neither.
+    """
 
     def __init__(self, spark: SparkSession, tables_root: str, roster_ids: DataFrame,
-                 stored_trips: DataFrame):
-        self.spark = spark
-        self.t = BreadcrumbStreamTables(tables_root)
-        self.roster_ids = roster_ids
-        self.stored_trips = stored_trips.select(*TRIP_COLUMNS)
+                 stored_trips: DataFrame, keep: tuple[str, ...] = ("summaries", "windows")):
+        self.spark, self.root = spark, tables_root.rstrip("/")
+        self.roster_ids, self.keep = roster_ids, keep
+        self.tables = IncrementalTables(spark, f"{self.root}/tables", stored_trips)
 
     # Readers of the current state ---------------------------------------------
 
-    def checked(self) -> DataFrame:
-        return self.spark.read.parquet(self.t.path("checked"))
-
     def breadcrumbs(self) -> DataFrame:
-        """Current breadcrumb rows, with ``service_date``: the latest version of each day."""
-        return read_day_versions(self.spark, self.t.path("breadcrumb"), "service_date",
-                                 BREADCRUMB_DDL).select("service_date", *BREADCRUMB_COLUMNS)
-
-    def placeholder_trips(self) -> DataFrame:
-        log = self.spark.read.parquet(self.t.path("placeholder_log"))
-        return _latest_per_key(log, ["trip_id"]).where(F.col("trip_id").isNotNull()).select(
-            *TRIP_COLUMNS)
+        """Current breadcrumb rows, with ``service_date``."""
+        return self.tables.breadcrumbs()
 
     def trips(self) -> DataFrame:
         """Stored trips plus the placeholders of breadcrumb trips absent from them."""
-        if not path_exists(self.spark, self.t.path("placeholder_log")):
-            return self.stored_trips
-        new = self.placeholder_trips().join(
-            self.stored_trips.select("trip_id"), "trip_id", "left_anti")
-        return self.stored_trips.unionByName(new)
+        return self.tables.trips()
 
-    def trip_summaries(self) -> DataFrame:
-        log = self.spark.read.parquet(self.t.path("summary_log"))
-        return _latest_per_key(log, ["trip_id"]).where(F.col("points") > 0)
+    def _log(self, name: str) -> DataFrame:
+        return read_parquet_or_empty(self.spark, f"{self.root}/{name}", LOGS[name])
 
-    def reject_counts(self) -> DataFrame:
-        counts = self.spark.read.parquet(self.t.path("outcome_log"))
-        return counts.groupBy("outcome").agg(F.sum("records").cast("bigint").alias("records"))
+    def _current(self, name: str, *keys: str) -> DataFrame:
+        """Rows of the last batch that wrote each key, without those that became empty."""
+        log = self._log(name)
+        last = log.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+        return log.join(last, [*keys, "batch_id"], "left_semi").where(F.col("points") > 0).drop("batch_id")
+
+    def trip_summaries(self) -> DataFrame:
+        return self._current("summaries", "trip_id")
 
     def cell_windows(self) -> DataFrame:
-        return read_day_versions(self.spark, self.t.path("cell_windows"), "window_date",
-                                 CELL_WINDOW_DDL).drop("window_date")
+        return self._current("windows", *WINDOW_KEYS)
+
+    def reject_counts(self) -> DataFrame:
+        return self._log("outcomes").groupBy("outcome").agg(F.sum("records").cast("bigint").alias("records"))
 
     # The micro-batch ----------------------------------------------------------
 
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write the batch's part of a table and return it as stored."""
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        dynamic_overwrite(rows, f"{self.root}/{name}", ["batch_id"])
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}").where(F.col("batch_id") == batch_id)
+
+    def check(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Archive the batch's new messages, count their outcomes and return the checked records."""
+        new = archive_new_messages(self.spark, batch, f"{self.root}/archive", batch_id)
+        decoded = crumbs.decode_crumb_messages(new)
+        checked = validation.validate(decoded, self.roster_ids).withColumn(
+            "reject_reason", F.when(F.col("decodable"), F.col("reject_reason")).otherwise("undecodable"))
+        checked = self._write(checked, "checked", batch_id)
+        self._write(validation.outcome_counts(checked), "outcomes", batch_id)
+        return checked
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        new = archive_new_messages(spark, batch, self.t.path("archive"), batch_id)
-        if new.isEmpty():
-            return
-
-        # Decode once; every later step of the batch reads the written result.
-        dynamic_overwrite(crumbs.decode_crumb_messages(new).withColumn("batch_id", F.lit(batch_id)),
-                          self.t.path("decoded"), ["batch_id"])
-        decoded = spark.read.parquet(self.t.path("decoded")).where(F.col("batch_id") == batch_id)
-        undecodable_ids = decoded.where(~F.col("decodable")).select("msg_id")
-        dynamic_overwrite(new.join(undecodable_ids, "msg_id", "left_semi")
-                          .withColumn("batch_id", F.lit(batch_id)),
-                          self.t.path("quarantine"), ["batch_id"])
-        undecodable = undecodable_ids.agg(F.count(F.lit(1)).alias("records")).select(
-            F.lit("undecodable").alias("outcome"), "records").where(F.col("records") > 0)
-
-        records = decoded.where(F.col("decodable")).select("msg_id", "publish_time",
-                                                           *CRUMB_FIELDS)
-        if records.isEmpty():
-            dynamic_overwrite(undecodable.withColumn("batch_id", F.lit(batch_id)),
-                              self.t.path("outcome_log"), ["batch_id"])
-            return
-        checked = validation.validate(records, self.roster_ids).withColumn(
-            "service_date", F.when(F.col("reject_reason").isNull(),
-                                   service_date(F.col("OPD_DATE"))))
-        dynamic_overwrite(checked.withColumn("batch_id", F.lit(batch_id)),
-                          self.t.path("checked"), ["service_date", "batch_id"])
-        batch_checked = self.checked().where(F.col("batch_id") == batch_id)
-
-        outcomes = validation.outcome_counts(batch_checked).unionByName(undecodable)
-        dynamic_overwrite(outcomes.withColumn("batch_id", F.lit(batch_id)),
-                          self.t.path("outcome_log"), ["batch_id"])
-
-        batch_valid = batch_checked.where(F.col("reject_reason").isNull())
-        touched = batch_valid.select(F.col("EVENT_NO_TRIP").alias("trip_id")).distinct()
-        # The (trip, service day) index says which day partitions hold the touched
-        # trips' earlier records, so only those days are read, not the whole history.
-        dynamic_overwrite(
-            batch_valid.select(F.col("EVENT_NO_TRIP").alias("trip_id"), "service_date")
-            .distinct().withColumn("batch_id", F.lit(batch_id)),
-            self.t.path("trip_days"), ["batch_id"])
-        trip_days = self.spark.read.schema(
-            "trip_id bigint, service_date date, batch_id bigint").parquet(self.t.path("trip_days")).join(
-            touched, "trip_id", "left_semi")
-        days = [r[0] for r in trip_days.select("service_date").distinct()
-                .collect()]
-        trip_records = (
-            self.checked()
-            .where(F.col("service_date").isin(days) & F.col("reject_reason").isNull())
-            .join(touched.withColumnRenamed("trip_id", "EVENT_NO_TRIP"), "EVENT_NO_TRIP",
-                  "left_semi")
-            .drop("reject_reason", "batch_id", "service_date")
-        )
-
-        # Trips first: placeholders of touched trips, over all their records so far.
-        firsts = speed.trip_first_vehicles(trip_records)
-        placeholders = firsts.select(
-            "trip_id", F.lit(-1).cast("bigint").alias("route_id"), "vehicle_id",
-            F.lit("Weekday").alias("service_key"), F.lit("Out").alias("direction"))
-        dynamic_overwrite(placeholders.withColumn("batch_id", F.lit(batch_id)),
-                          self.t.path("placeholder_log"), ["batch_id"])
-
-        # Breadcrumb rows of touched trips, recomputed over whole trips.
-        rows = speed.breadcrumb_rows(trip_records, with_service_date=True)
-        staging = self.t.path(f"_staging/rows/batch_id={batch_id}-{uuid.uuid4().hex}")
-        rows.write.parquet(staging)
-        rows = spark.read.parquet(staging)
-
-        if days:
-            self._rewrite_days(rows, touched, days, batch_id)
-            self._rewrite_windows(days, batch_id)
-
-        summaries = reports.trip_summary(rows.drop("service_date"))
-        # Touched trips that lost all rows keep an empty summary entry in the log.
-        summaries = touched.join(summaries, "trip_id", "left").withColumn(
-            "points", F.coalesce(F.col("points"), F.lit(0)))
-        dynamic_overwrite(summaries.withColumn("batch_id", F.lit(batch_id)),
-                          self.t.path("summary_log"), ["batch_id"])
-
-    def _rewrite_days(self, rows: DataFrame, touched: DataFrame, days: list[dt.date],
-                      batch_id: int) -> None:
-        spark = self.spark
-        content = rows.where(F.col("service_date").isin(days)).select(
-            "service_date", *BREADCRUMB_COLUMNS)
-        kept = (
-            self.breadcrumbs().where(F.col("service_date").isin(days))
-            .join(touched, "trip_id", "left_anti")
-        )
-        staging = self.t.path(f"_staging/days/batch_id={batch_id}-{uuid.uuid4().hex}")
-        kept.unionByName(content).write.parquet(staging)
-        write_day_versions(spark.read.parquet(staging), self.t.path("breadcrumb"),
-                           "service_date", days, batch_id)
-
-    def _rewrite_windows(self, days: list[dt.date], batch_id: int) -> None:
-        """Recompute the heat-map windows whose rows can lie in the rewritten days.
-
-        A row of service day d has a timestamp on day d or d+1, so the windows of
-        calendar days d and d+1 are recomputed from the partitions d-1 to d+1.
-        """
-        window_days = sorted({d + dt.timedelta(days=k) for d in days for k in (0, 1)})
-        source_days = sorted({d + dt.timedelta(days=k) for d in window_days for k in (-1, 0)})
-        rows = reports.finite_speeds(
-            self.breadcrumbs().where(F.col("service_date").isin(source_days)))
-        windows = with_window(rows).where(F.col("window_date").isin(window_days))
-        agg = windows.groupBy("window_date", "window_start", "cell_x", "cell_y").agg(
-            F.count(F.lit(1)).alias("points"), F.avg("speed").alias("mean_speed"))
-        write_day_versions(agg, self.t.path("cell_windows"), "window_date", window_days,
-                           batch_id)
+        """Bring all tables up to date with one micro-batch."""
+        checked = self.check(batch, batch_id)
+        undecodable = checked.where(~F.col("decodable")).select("msg_id")
+        archived = self.spark.read.schema(f"{ARCHIVE_DDL}, batch_id int").parquet(f"{self.root}/archive").where(
+            F.col("batch_id") == batch_id)
+        self._write(archived.join(undecodable, "msg_id", "left_semi"), "quarantine", batch_id)
+        self.tables.add(batch_id, validation.valid_records(checked).select(
+            *CRUMB_FIELDS, service_date(F.col("OPD_DATE")).alias("service_date")))
+        changes = self.tables.changes(batch_id)
+        if "summaries" in self.keep:
+            trips = changes.select("trip_id").distinct()
+            summaries = reports.trip_summary(self.breadcrumbs().join(trips, "trip_id", "left_semi"))
+            self._write(trips.join(summaries, "trip_id", "left").fillna(0, ["points"]), "summaries", batch_id)
+        if "windows" in self.keep:
+            self._write(self._changed_windows(changes), "windows", batch_id)
+
+    def _changed_windows(self, changes: DataFrame) -> DataFrame:
+        """Heat-map windows that hold a changed row, computed anew."""
+        touched = with_window(reports.finite_speeds(changes)).select("window_date", *WINDOW_KEYS).distinct()
+        # A row lies on its service day or the next one, so a window has rows of two service days.
+        days = touched.select(F.explode(F.array("window_date", F.date_sub("window_date", 1))).alias(
+            "service_date")).distinct()
+        rows = with_window(reports.finite_speeds(self.breadcrumbs().join(days, "service_date", "left_semi")))
+        found = rows.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("points"), F.avg("speed").alias("mean_speed"))
+        return touched.drop("window_date").join(found, list(WINDOW_KEYS), "left").fillna(0, ["points"])
 
 
 def with_window(rows: DataFrame) -> DataFrame:
@@ -236,12 +136,3 @@ def with_window(rows: DataFrame) -> DataFrame:
         "cell_x": grid_cell(F.col("longitude")),
         "cell_y": grid_cell(F.col("latitude")),
     })
-
-
-def start_breadcrumb_stream(stream: DataFrame, loader: BreadcrumbStreamLoad, checkpoint: str):
-    """A stream writer running ``loader`` on every micro-batch, with a checkpoint."""
-    return (
-        stream.writeStream.foreachBatch(loader.process)
-        .option("checkpointLocation", checkpoint)
-    )
-

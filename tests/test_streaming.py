@@ -9,6 +9,7 @@ from common import data_dir
 from pyspark.sql import functions as F
 
 from crumbline.operators import messages, reports, speed, validation
+from crumbline.plans import streams
 from crumbline.plans.inputs import Inputs
 from crumbline.plans.streams import run_until_idle
 from crumbline.schemas import BREADCRUMB_COLUMNS, TRIP_COLUMNS
@@ -153,8 +154,6 @@ def test_windowed_cells_match_final_rows(spark, scratch_dir):
 
 def test_streams_read_a_table_of_part_files(spark, scratch_dir):
     """The same rows come from one Parquet file and from a folder of them; no message, no failure."""
-    from crumbline.plans import streams
-
     root, single = f"{scratch_dir}/parts", data_dir("sf0.001")
     messages = spark.read.parquet(f"{single}/crumb_messages.parquet")
     messages.repartition(3).write.parquet(f"{root}/crumb_messages.parquet")
@@ -163,3 +162,25 @@ def test_streams_read_a_table_of_part_files(spark, scratch_dir):
     assert streams.breadcrumb_daily_archive(spark, root).count() == whole.count()
     messages.limit(0).write.parquet(f"{scratch_dir}/none/crumb_messages.parquet")
     assert streams.table_stream(spark, f"{scratch_dir}/none", "crumb_messages").isStreaming
+
+
+STREAMS = ["breadcrumb_stream_load", "trip_summary_stream", "windowed_cell_speed_stream", "stream_reject_counts",
+           "breadcrumb_daily_archive", "stop_daily_archive", "vehicle_position_stream", "stop_stream_load"]
+
+
+def test_streams_run_on_empty_tables_and_go_on_in_their_folder(spark, scratch_dir):
+    """No message gives no row; messages that arrive later are all there after the next call."""
+    root, full = f"{scratch_dir}/tables", data_dir("sf0.001")
+    for table in ("crumb_messages", "stop_messages"):
+        spark.read.parquet(f"{full}/{table}.parquet").limit(0).write.parquet(f"{root}/{table}.parquet")
+    for table in ("fleet_roster", "trip_store"):
+        spark.read.parquet(f"{full}/{table}.parquet").write.parquet(f"{root}/{table}.parquet")
+    stored = spark.read.parquet(f"{full}/trip_store.parquet").count()
+    for name in STREAMS:
+        found = getattr(streams, name)(spark, root, f"{scratch_dir}/{name}")
+        assert found.count() == (stored if name == "stop_stream_load" else 0), name
+    for table in ("crumb_messages", "stop_messages"):
+        spark.read.parquet(f"{full}/{table}.parquet").write.mode("append").parquet(f"{root}/{table}.parquet")
+    for name in STREAMS[2:]:
+        found = getattr(streams, name)(spark, root, f"{scratch_dir}/{name}")
+        assert sorted(map(str, found.collect())) == sorted(map(str, getattr(streams, name)(spark, full).collect())), name
