@@ -54,7 +54,7 @@ def stop_segments(stop_rows: DataFrame, max_segment_s: int | None = None) -> Dat
     travel = F.col("next_arrive_time") - F.col("leave_time")
     timed = segments.select(
         "page_date", "trip_no", "route_number", "direction", "day_type",
-        "location_id", "next_location_id",
+        "location_id", "arrive_time", "leave_time", "next_location_id", "next_arrive_time",
         F.pmod(F.floor(F.col("leave_time") / 3600), F.lit(24)).cast("int").alias("hour"),
         travel.cast("double").alias("travel_s"),
     ).where(F.col("travel_s") >= 0)

@@ -24,6 +24,7 @@ from crumbline.operators import (
     redundancy,
     reports,
     speed,
+    stop_matching,
     stop_reports,
     stops,
     travel_time,
@@ -341,6 +342,29 @@ def breadcrumb_incremental_load(spark: SparkSession, root: str, tables: str | No
         "records", "rows_added", "rows_removed", "rows_total", "trips_inserted")
 
 
+def stop_location_positions(spark: SparkSession, root: str, limit_s: int = 30) -> DataFrame:
+    """Where each stop location lies, by the breadcrumbs nearest to bus arrivals."""
+    inputs = Inputs(spark, root)
+    return stop_matching.stop_location_positions(inputs.stop_rows, inputs.valid, limit_s)
+
+
+def stop_segment_speeds(spark: SparkSession, root: str) -> DataFrame:
+    """Mean bus speed between consecutive stops per route and direction."""
+    inputs = Inputs(spark, root)
+    return stop_matching.stop_segment_speeds(travel_time.stop_segments(inputs.stop_rows), inputs.breadcrumbs)
+
+
+def schedule_adherence(spark: SparkSession, root: str, early_s: int = 60, late_s: int = 180) -> DataFrame:
+    """How punctual buses are per route, direction and scheduled hour."""
+    return stop_matching.schedule_adherence(Inputs(spark, root).stop_rows, early_s, late_s)
+
+
+def stop_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Trip rows of each trip on stop pages, in stop messages and in both."""
+    inputs = Inputs(spark, root)
+    return stop_matching.stop_feed_reconciliation(inputs.stop_rows, inputs.table("stop_messages"))
+
+
 def headway_by_stop(spark: SparkSession, root: str) -> DataFrame:
     """Headways between bus arrivals per stop, route, direction and day."""
     return stop_reports.headway_by_stop(Inputs(spark, root).stop_rows)
