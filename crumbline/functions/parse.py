@@ -19,11 +19,12 @@ from crumbline.schemas import (
     INTEGER_FIELDS,
 )
 
-# Options passed to every ``from_json`` whose corrupt-record flag is read. They are the
+# Options passed to every ``from_json`` whose corrupt-record flag is read. Most are the
 # defaults, but Spark prunes a ``from_json`` without options down to the single field a
 # query reads, and a pruned parse no longer flags type errors in the other fields; with
 # options set, every parse keeps its whole schema wherever the optimizer moves it.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
+                "allowSingleQuotes": "false"}
 
 
 def read_json(text: Column, schema) -> Column:
@@ -31,6 +32,8 @@ def read_json(text: Column, schema) -> Column:
     return F.from_json(text, schema, JSON_OPTIONS)
 
 
+_MARK = "<end of the text>"
+
 # Text the JSON reader produces for the bare non-numeric number tokens.
 _BARE_SPECIAL = r'^"(NaN|Infinity|-Infinity)"$'
 
@@ -42,10 +45,12 @@ def whole_long(text: Column) -> Column:
     booleans and nested values give null.
     """
     trimmed = F.trim(text)
-    as_decimal = trimmed.try_cast("decimal(38,9)")
+    as_decimal = trimmed.try_cast("decimal(38,18)")
+    # A cast to decimal rounds, so digits after the point are looked at themselves.
+    fraction = trimmed.rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*$")
     return F.coalesce(
         trimmed.try_cast("bigint"),
-        F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint")),
+        F.when((as_decimal == F.floor(as_decimal)) & ~fraction, as_decimal.try_cast("bigint")),
     )
 
 
@@ -59,13 +64,19 @@ def finite_or_infinite_double(text: Column) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def json_string(text: Column) -> Column:
-    """Text of a string field; the bare NaN and Infinity tokens give null."""
-    return F.when(~text.rlike(_BARE_SPECIAL), text)
+def service_day_text(text: Column, record: Column) -> Column:
+    """Text of the ``OPD_DATE`` field of the JSON object ``record``; other types give null.
+
+    The reader gives numbers, booleans and nested values as text too. A day stamp holds a colon and
+    starts with a digit, so only text unlike one is looked up in the record itself.
+    """
+    unlike = ~text.contains(":") | text.startswith("{") | text.startswith("[")
+    quoted = record.rlike(r'"OPD_DATE"\s*:\s*"')
+    return F.when(~text.rlike(_BARE_SPECIAL) & (~unlike | quoted), text)
 
 
-def typed_crumb_columns(record: Column) -> list[Column]:
-    """The ten breadcrumb fields of a text-typed record struct, typed."""
+def typed_crumb_columns(record: Column, text: Column) -> list[Column]:
+    """The ten breadcrumb fields of a text-typed record struct read from ``text``, typed."""
     columns = []
     for name in CRUMB_FIELDS:
         raw = record.getField(name)
@@ -74,7 +85,7 @@ def typed_crumb_columns(record: Column) -> list[Column]:
         elif name in DOUBLE_FIELDS:
             typed = finite_or_infinite_double(raw)
         else:
-            typed = json_string(raw)
+            typed = service_day_text(raw, text)
         columns.append(typed.alias(name))
     return columns
 
@@ -90,14 +101,31 @@ def _wrapped_in(text: Column, first: str, last: str) -> Column:
     )
 
 
+def is_one_json_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else.
+
+    The reader stops after the first value and ignores what follows. So the text is read as the first
+    of two elements of an array: it must leave the second one, a mark, in its place.
+    """
+    elements = read_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')), "array<string>")
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == _MARK), F.lit(False))
+
+
+def _is_whole(text: Column, first: str, last: str) -> Column:
+    # The value ends at the first closing sign at the latest if it is the text's last character;
+    # only text with another one is read for what may follow the value.
+    return _wrapped_in(text, first, last) & (
+        (F.locate(last, text) == F.char_length(text)) | is_one_json_value(text))
+
+
 def is_json_object_text(text: Column) -> Column:
-    """True when the text, white space trimmed, starts with ``{`` and ends with ``}``."""
-    return _wrapped_in(text, "{", "}")
+    """True when the text looks like a JSON object, white space around it aside, that nothing follows."""
+    return _is_whole(text, "{", "}")
 
 
 def is_json_array_text(text: Column) -> Column:
-    """True when the text, white space trimmed, starts with ``[`` and ends with ``]``."""
-    return _wrapped_in(text, "[", "]")
+    """True when the text looks like a JSON array, white space around it aside, that nothing follows."""
+    return _is_whole(text, "[", "]")
 
 
 def parse_crumb_objects(df: DataFrame, text_col: str) -> DataFrame:
@@ -126,8 +154,8 @@ def parse_crumb_objects(df: DataFrame, text_col: str) -> DataFrame:
     slow_ok = F.col("_slow").isNotNull() & F.col("_slow._corrupt_record").isNull()
     decodable = F.col("_object_text") & (F.col("_fast_ok") | slow_ok)
     fields = []
-    for fast_col, slow_col, name in zip(_native_columns(F.col("_fast")),
-                                        typed_crumb_columns(F.col("_slow")), CRUMB_FIELDS):
+    for fast_col, slow_col, name in zip(_native_columns(F.col("_fast"), text),
+                                        typed_crumb_columns(F.col("_slow"), text), CRUMB_FIELDS):
         fields.append(
             F.when(~decodable, F.lit(None))
             .when(F.col("_fast_ok"), fast_col)
@@ -141,7 +169,7 @@ def parse_crumb_objects(df: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def _native_columns(record: Column) -> list[Column]:
+def _native_columns(record: Column, text: Column) -> list[Column]:
     """Fields of a natively typed record; NaN becomes null."""
     out = []
     for name in CRUMB_FIELDS:
@@ -149,6 +177,6 @@ def _native_columns(record: Column) -> list[Column]:
         if name in DOUBLE_FIELDS:
             value = F.when(~F.isnan(value), value)
         elif name not in INTEGER_FIELDS:
-            value = json_string(value)
+            value = service_day_text(value, text)
         out.append(value)
     return out

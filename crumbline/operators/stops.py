@@ -35,7 +35,8 @@ def page_trip_rows(stop_rows: DataFrame) -> DataFrame:
 
 
 def typed_day_rows(page_rows: DataFrame) -> DataFrame:
-    """Page trip rows whose trip, route and vehicle are integers, with those typed."""
+    """Page trip rows without a missing value whose trip, route and vehicle are integers, with those
+    typed."""
     typed = page_rows.select(
         "page_id",
         "day_dir",
@@ -45,11 +46,7 @@ def typed_day_rows(page_rows: DataFrame) -> DataFrame:
         "service_key",
         "direction",
     )
-    return typed.where(
-        F.col("trip_id").isNotNull()
-        & F.col("route_number").isNotNull()
-        & F.col("vehicle_number").isNotNull()
-    )
+    return typed.na.drop(subset=list(STOP_TRIP_FIELDS))
 
 
 def trip_conflicts(stop_rows: DataFrame) -> DataFrame:
