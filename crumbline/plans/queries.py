@@ -8,6 +8,7 @@ query's knobs; their defaults are the standard report settings.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -476,6 +477,17 @@ def stop_location_clusters(spark: SparkSession, root: str, link_m: float = 25.0,
     return clusters.stop_location_clusters(Inputs(spark, root, share_records=True).breadcrumbs, link_m, min_points)
 
 
+def stop_location_clusters_bound(spark: SparkSession, root: str, link_m: float = 25.0) -> DataFrame:
+    """Every standstill position with its exact cluster and the crowd in its 25-metre cell.
+
+    The most positions found in one cell are logged.
+    """
+    found = clusters.standstill_positions(Inputs(spark, root, share_records=True).breadcrumbs, link_m).checkpoint()
+    most = found.agg(F.max("cell_positions")).first()[0] or 0
+    logging.getLogger(__name__).info("most standstill positions in one cell: %d", most)
+    return found
+
+
 def segment_travel_time_model(spark: SparkSession, root: str,
                               test_fraction: float = 0.2) -> DataFrame:
     """Held-out predictions of a stop-to-stop travel time model.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from collections import Counter
 
 import pytest
 from common import data_dir
@@ -63,3 +65,50 @@ def test_clusters_match_pairwise_union_find(spark, folder):
     got = {(r["points"], r["trips"], round(r["center_lat"], 9), round(r["center_lon"], 9))
            for r in clusters.stop_location_clusters(rows).collect()}
     assert got == brute_force(pts)
+
+
+def points_frame(spark, places):
+    return spark.createDataFrame([(1, lat, lon, 0.0) for lat, lon in places],
+                                 "trip_id bigint, latitude double, longitude double, speed double")
+
+
+@pytest.mark.parametrize("direct", [0, clusters.DIRECT_PAIRS])
+def test_position_clusters_match_all_pairs(spark, monkeypatch, direct):
+    """Made-up crowds, some just within and some just beyond the link distance, in every way to compare."""
+    monkeypatch.setattr(clusters, "DIRECT_PAIRS", direct)
+    monkeypatch.setattr(clusters, "DIRECT_SHARE", 0 if direct == 0 else clusters.DIRECT_SHARE)
+    chance, metre = random.Random(4), 180 / math.pi / EARTH_RADIUS_M
+    places = [(45.5 + metre * (y + chance.gauss(0, 4)), -122.6 + metre * (x + chance.gauss(0, 4)) / 0.7)
+              for y, x in [(0, 0), (0, 32), (30, 0), (70, 70), (110, 75), (-60, 10)] for _ in range(60)]
+    places += [places[0]] * 3 + [(45.5, -122.9)]
+    found = clusters.standstill_positions(points_frame(spark, places)).collect()
+    counts = Counter(places)
+    distinct = sorted(counts)
+    names = {place: place for place in distinct}
+    changed = True
+    while changed:
+        changed = False
+        for a in distinct:
+            name = min(names[b] for b in distinct if haversine(a, b) <= 25.0)
+            if name < names[a]:
+                names[a], changed = name, True
+    totals, cells = Counter(), Counter((math.floor(a * 4448), math.floor(b * 3118)) for a, b in distinct)
+    for place, count in counts.items():
+        totals[names[place]] += count
+    expected = sorted((*p, counts[p], cells[math.floor(p[0] * 4448), math.floor(p[1] * 3118)], *names[p], totals[names[p]])
+                      for p in distinct)
+    assert sorted(map(tuple, found)) == expected
+    assert len(totals) > 2
+
+
+def test_crowded_neighbours_are_decided_as_groups(spark):
+    """Two made-up depots of 20,000 positions each, 26 metres apart: 400 million pairs, no link."""
+    metre = 180 / math.pi / EARTH_RADIUS_M
+    places = [(45.5 + metre * (y + k % 100 / 25), -122.6 + metre * (k // 100) / 50) for y in (0, 30) for k in range(20_000)]
+    found = clusters.standstill_positions(points_frame(spark, places)).select("cluster_latitude", "cluster_points").distinct()
+    assert sorted(r.cluster_points for r in found.collect()) == [20_000, 20_000]
+
+
+def test_no_standstill_gives_no_cluster(spark):
+    empty = points_frame(spark, [(45.5, -122.6)]).where("speed > 0")
+    assert clusters.standstill_positions(empty).count() == clusters.stop_location_clusters(empty).count() == 0
