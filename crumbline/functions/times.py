@@ -53,3 +53,17 @@ def seconds_to_clock(seconds: Column) -> Column:
         (seconds >= 86400).alias("next_day"),
         F.concat(hh, mm, ss).alias("hhmmss"),
     )
+
+
+def epoch_seconds(tstamp: Column) -> Column:
+    """Seconds from 1970 to a zone-less timestamp, fractions cut off, whatever the session's time zone.
+
+    Spark's own difference of two timestamps takes them as local times, which jump twice a year.
+    """
+    days = F.unix_date(F.to_date(tstamp)).cast("long")
+    return days * 86_400 + F.hour(tstamp) * 3_600 + F.minute(tstamp) * 60 + F.second(tstamp)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one zone-less timestamp to another."""
+    return epoch_seconds(end) - epoch_seconds(start)

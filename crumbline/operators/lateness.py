@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.functions.times import day_plus_seconds, service_date
+from crumbline.functions.times import day_plus_seconds, seconds_between, service_date
 
 
 def late_breadcrumb_report(valid_messages: DataFrame, late_after_days: int = 2) -> DataFrame:
@@ -22,7 +22,8 @@ def late_breadcrumb_report(valid_messages: DataFrame, late_after_days: int = 2)
         day_plus_seconds(day, F.col("ACT_TIME")).alias("event_ts"),
     )
     late_from = F.date_add(F.col("service_date"), late_after_days).cast("timestamp_ntz")
-    delay_s = F.timestamp_diff("MICROSECOND", F.col("event_ts"), F.col("publish_time")) / 1e6
+    delay_s = seconds_between(F.col("event_ts"), F.col("publish_time")) + (
+        F.extract(F.lit("SECOND"), "publish_time") - F.second("publish_time")).cast("double")
     return rows.groupBy("service_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("publish_time") >= late_from).alias("late_messages"),

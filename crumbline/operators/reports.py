@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.functions.geo import grid_cell, haversine_m
-from crumbline.functions.times import event_timestamp, service_date
+from crumbline.functions.times import epoch_seconds, event_timestamp, seconds_between, service_date
 from crumbline.operators.sequence import with_previous, with_running_count
 
 INF = float("inf")
@@ -54,7 +54,7 @@ def trip_summary(breadcrumbs: DataFrame) -> DataFrame:
         )
         .select(
             "trip_id", "points", "first_ts", "last_ts",
-            F.timestamp_diff("SECOND", F.col("first_ts"), F.col("last_ts"))
+            seconds_between(F.col("first_ts"), F.col("last_ts"))
             .cast("bigint").alias("duration_s"),
             "mean_speed", "max_speed", "infinite_points", "negative_points",
         )
@@ -98,10 +98,10 @@ def trip_gps_gaps(breadcrumbs: DataFrame, min_gap_s: int = 120) -> DataFrame:
     """Pairs of consecutive distinct timestamps of a trip more than ``min_gap_s`` apart."""
     stamps = (
         breadcrumbs.select("trip_id", "tstamp").distinct()
-        .withColumn("_minute", F.date_trunc("minute", F.col("tstamp")))
+        .withColumn("_minute", F.floor(epoch_seconds(F.col("tstamp")) / 60))
     )
     paired = with_previous(stamps, ["trip_id"], "_minute", ["tstamp"], ["tstamp"])
-    gap = F.timestamp_diff("SECOND", F.col("prev_tstamp"), F.col("tstamp"))
+    gap = seconds_between(F.col("prev_tstamp"), F.col("tstamp"))
     return (
         paired.where(F.col("prev_tstamp").isNotNull() & (gap > min_gap_s))
         .select(
@@ -124,7 +124,7 @@ def trip_dwell_episodes(breadcrumbs: DataFrame, min_still_s: int = 30) -> DataFr
     rows = breadcrumbs.select(
         "trip_id", *order,
         F.coalesce(F.col("speed") == 0, F.lit(False)).alias("_still"),
-        F.date_trunc("minute", F.col("tstamp")).alias("_minute"),
+        F.floor(epoch_seconds(F.col("tstamp")) / 60).alias("_minute"),
     )
     rows = with_previous(rows, ["trip_id"], "_minute", order, ["_still"])
     rows = rows.withColumn(
@@ -136,7 +136,7 @@ def trip_dwell_episodes(breadcrumbs: DataFrame, min_still_s: int = 30) -> DataFr
         .groupBy("trip_id", "_run")
         .agg(F.min(first).alias("f"), F.max("tstamp").alias("end_ts"),
              F.count(F.lit(1)).alias("points"))
-        .where(F.timestamp_diff("SECOND", F.col("f.tstamp"), F.col("end_ts")) >= min_still_s)
+        .where(seconds_between(F.col("f.tstamp"), F.col("end_ts")) >= min_still_s)
         .select(
             "trip_id",
             F.col("f.tstamp").alias("start_ts"),

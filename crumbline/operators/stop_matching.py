@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crumbline.functions.times import service_date
+from crumbline.functions.times import epoch_seconds, service_date
 from crumbline.operators import messages
 from crumbline.operators.reports import finite_speeds
 from crumbline.operators.stop_reports import cell_int, trip_number
@@ -76,7 +76,7 @@ def stop_segment_speeds(segments: DataFrame, breadcrumbs: DataFrame) -> DataFram
         bucket(F.col("start")), bucket(F.col("end") - 1)))))
     levels = timed.select(F.col("trip_no").alias("trip_id"), "level").distinct()
     points = finite_speeds(breadcrumbs).select(
-        "trip_id", "speed", F.timestamp_diff("SECOND", epoch.cast("timestamp_ntz"), F.col("tstamp")).alias("second")).join(
+        "trip_id", "speed", epoch_seconds(F.col("tstamp")).alias("second")).join(
         levels, "trip_id").withColumn("bucket", bucket(F.col("second")))
     on = points.join(placed.withColumnRenamed("trip_no", "trip_id"), ["trip_id", "level", "bucket"]).where(
         (F.col("second") >= F.col("start")) & (F.col("second") < F.col("end")))

@@ -18,10 +18,16 @@ def trip_number() -> Column:
 
 
 def stop_arrival_timestamps(stop_rows: DataFrame) -> DataFrame:
-    """Each stop row's arrival time: page date at midnight plus ``arrive_time`` seconds."""
+    """Each stop row's arrival time: page date at midnight plus ``arrive_time`` seconds.
+
+    It is null where it would lie outside the years 1 to 9999.
+    """
+    seconds = cell_int("arrive_time")
+    first, last = (F.date_diff(F.lit(day).cast("date"), "page_date").cast("long") * 86_400
+                   for day in ("0001-01-01", "9999-12-31"))
     return stop_rows.select(
         "page_id", "table_no", "row_no", "trip_id",
-        day_plus_seconds(F.col("page_date"), cell_int("arrive_time")).alias("arrive_ts"),
+        F.when(seconds.between(first, last + 86_399), day_plus_seconds(F.col("page_date"), seconds)).alias("arrive_ts"),
     )
 
 

@@ -1,8 +1,12 @@
 """Named queries over a folder of input tables.
 
 Each function takes ``(spark, root)``, where ``root`` holds the input tables as
-``<name>.parquet``, and returns a lazy DataFrame. Optional keyword parameters set the
+``<name>.parquet``, and returns a DataFrame. Optional keyword parameters set the
 query's knobs; their defaults are the standard report settings.
+
+Loads and exports write their tables and files to ``folder`` and return what they hold. By
+default that is a new folder under the shared ``spark.checkpoint.dir``. Counts of what was
+written are logged.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from crumbline.functions import geo
 from crumbline.functions.times import service_date
@@ -33,10 +38,13 @@ from crumbline.operators import (
 )
 from crumbline.plans import increments, jobs
 from crumbline.plans.inputs import Inputs
-from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS, TRIP_COLUMNS
+from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS, RAW_CRUMB_SCHEMA, TRIP_COLUMNS
 from crumbline.session import shared_dir, store
+from crumbline.sinks.files import path_exists
 from crumbline.sources import crumbs, dumps, feeds, pages
 
+LOG = logging.getLogger(__name__)
+
 # Default map box of the speed queries: longitude and latitude bounds, inclusive.
 DEFAULT_BOX = (-122.70, -122.60, 45.45, 45.55)
 
@@ -48,10 +56,16 @@ def roster_scan(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).roster
 
 
-def breadcrumb_json_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Typed raw records of the fetched ``.json`` breadcrumb files."""
-    files = Inputs(spark, root).table("crumb_files")
-    return crumbs.file_records(files).select("file_path", *CRUMB_FIELDS)
+def breadcrumb_json_scan(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Typed raw records of the fetched ``.json`` breadcrumb files.
+
+    The paths of unreadable files go to ``folder`` as a table.
+    """
+    folder = folder or _new_folder(spark, "file-scan")
+    scanned = store(crumbs.scan_crumb_files(Inputs(spark, root).table("crumb_files")), f"{folder}/scanned")
+    rejects = scanned.where(F.col("reject_reason").isNotNull()).select("file_path", "reject_reason")
+    rejects.write.parquet(f"{folder}/rejects")
+    return scanned.where(F.col("reject_reason").isNull()).select("file_path", *CRUMB_FIELDS)
 
 
 def validate_breadcrumbs(spark: SparkSession, root: str) -> DataFrame:
@@ -69,11 +83,28 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
     return validation.null_profile(Inputs(spark, root).raw_records)
 
 
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _log_counts(what: str, counts: DataFrame) -> None:
+    """Log a total and the number of groups of a table of counts, whose last column counts."""
+    total = counts.agg(F.count(F.lit(1)).alias("groups"), F.sum(counts.columns[-1]).alias("total")).first()
+    LOG.info("%s: %d in %d groups", what, total["total"] or 0, total["groups"])
+
+
 # Loads ------------------------------------------------------------------------
 
-def breadcrumb_batch_load(spark: SparkSession, root: str) -> DataFrame:
-    """Rows the batch load writes to the ``breadcrumb`` table."""
-    return Inputs(spark, root).breadcrumbs.select(*BREADCRUMB_COLUMNS)
+def breadcrumb_batch_load(spark: SparkSession, root: str, folder: str | None = None,
+                          load_id: str = "full") -> DataFrame:
+    """Load all breadcrumbs and return the ``breadcrumb`` table.
+
+    ``folder`` holds the job's tables. Running a load id again there changes nothing.
+    """
+    folder = folder or _new_folder(spark, "load")
+    report = jobs.run_batch_load(spark, root, folder, load_id)
+    LOG.info("loaded: %s", report.metrics)
+    return jobs.read_breadcrumbs(spark, jobs.Warehouse(folder)).select(*BREADCRUMB_COLUMNS)
 
 
 def stop_page_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -86,9 +117,16 @@ def stop_event_rows(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).stop_rows
 
 
-def stop_batch_load(spark: SparkSession, root: str) -> DataFrame:
-    """The ``trip`` table after loading the stop-event pages."""
-    return Inputs(spark, root).trips_after_stops.select(*TRIP_COLUMNS)
+def stop_batch_load(spark: SparkSession, root: str, folder: str | None = None, load_id: str = "full") -> DataFrame:
+    """Load the stop-event pages and return the ``trip`` table.
+
+    ``folder`` holds the job's tables, those of rejected pages and ambiguous trips among them.
+    """
+    inputs, warehouse = Inputs(spark, root), jobs.Warehouse(folder or _new_folder(spark, "stop-load"))
+    report = jobs.LoadReport()
+    jobs.load_stop_pages(spark, inputs.table("stop_pages"), inputs.stored_trips, warehouse, load_id, report)
+    LOG.info("loaded: %s", report.metrics)
+    return jobs.read_trips(spark, warehouse)
 
 
 def trips_from_breadcrumbs(spark: SparkSession, root: str) -> DataFrame:
@@ -126,10 +164,18 @@ def speeds_in_area(spark: SparkSession, root: str,
     return rows.select("longitude", "latitude", "speed")
 
 
-def area_speed_map(spark: SparkSession, root: str,
-                   box: tuple[float, float, float, float] = DEFAULT_BOX) -> DataFrame:
-    """One GeoJSON speed map of the finite-speed breadcrumbs inside a map box."""
-    return geojson.point_collection(speeds_in_area(spark, root, box))
+def _written_maps(spark: SparkSession, maps: DataFrame, folder: str | None, key: str | None = None) -> DataFrame:
+    """Compute maps once, write each as a file and return them."""
+    folder = folder or _new_folder(spark, "maps")
+    maps = store(maps, f"{folder}/table")
+    geojson.write_documents(maps, f"{folder}/files", key)
+    return maps
+
+
+def area_speed_map(spark: SparkSession, root: str, box: tuple[float, float, float, float] = DEFAULT_BOX,
+                   folder: str | None = None) -> DataFrame:
+    """Write one GeoJSON speed map of the finite-speed breadcrumbs inside a map box."""
+    return _written_maps(spark, geojson.point_collection(speeds_in_area(spark, root, box)), folder)
 
 
 def trip_trace(spark: SparkSession, root: str, route_id: int | None = None,
@@ -155,11 +201,11 @@ def trip_trace(spark: SparkSession, root: str, route_id: int | None = None,
         "trip_id", "tstamp")
 
 
-def route_speed_maps(spark: SparkSession, root: str) -> DataFrame:
-    """One GeoJSON speed map per route with a known route id."""
+def route_speed_maps(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write one GeoJSON speed map per route with a known route id."""
     inputs = Inputs(spark, root, share_records=True)
     rows = reports.routed_speeds(inputs.breadcrumbs, inputs.trips)
-    return geojson.point_collection(rows, ["route_id"])
+    return _written_maps(spark, geojson.point_collection(rows, ["route_id"]), folder, "route_id")
 
 
 # Dumps --------------------------------------------------------------------------
@@ -169,11 +215,12 @@ def result_dump_scan(spark: SparkSession, root: str) -> DataFrame:
     return dumps.result_dump_scan(Inputs(spark, root).table("speed_dumps"))
 
 
-def geojson_export(spark: SparkSession, root: str, whole_speeds_only: bool = False) -> DataFrame:
-    """One GeoJSON speed map per saved dump, features in line order."""
+def geojson_export(spark: SparkSession, root: str, whole_speeds_only: bool = False,
+                   folder: str | None = None) -> DataFrame:
+    """Write one GeoJSON speed map per saved dump, features in line order."""
     lines = Inputs(spark, root).table("speed_dumps")
-    return geojson.dump_collections(
-        dumps.dump_points(lines), lines.select("dump_name").distinct(), whole_speeds_only)
+    return _written_maps(spark, geojson.dump_collections(
+        dumps.dump_points(lines), lines.select("dump_name").distinct(), whole_speeds_only), folder, "dump_name")
 
 
 # Trip reports -------------------------------------------------------------------
@@ -295,22 +342,33 @@ def drop_redundant_breadcrumbs(spark: SparkSession, root: str) -> DataFrame:
     return redundancy.drop_redundant(Inputs(spark, root).valid)
 
 
-def service_day_reprocess(spark: SparkSession, root: str,
-                          dates: list[dt.date] | None = None) -> DataFrame:
-    """Breadcrumb rows of the chosen service days, speeds computed over whole trips."""
-    rows = speed.breadcrumb_rows(Inputs(spark, root).valid, with_service_date=True)
-    if dates is not None:
-        rows = rows.where(F.col("service_date").isin(list(dates)))
-    return rows
+def service_day_reprocess(spark: SparkSession, root: str, dates: list[dt.date] | None = None,
+                          folder: str | None = None, load_id: str = "full") -> DataFrame:
+    """Rebuild the breadcrumb rows of the chosen service days, or all, and return these rows.
+
+    Speeds are computed over whole trips. Other days of the table in ``folder`` stay as they are;
+    without a table there, all records are loaded first.
+    """
+    warehouse = jobs.Warehouse(folder or _new_folder(spark, "reprocess"))
+    if not path_exists(spark, warehouse.breadcrumb):
+        jobs.run_batch_load(spark, root, warehouse.root, load_id)
+    inputs = Inputs(spark, root, share_records=True)
+    jobs.reprocess_service_days(spark, inputs.checked, warehouse, load_id, dates)
+    rows = jobs.read_breadcrumbs(spark, warehouse).select("service_date", *BREADCRUMB_COLUMNS)
+    return rows if dates is None else rows.where(F.col("service_date").isin(list(dates)))
 
 
 # Trips and stop events ----------------------------------------------------------
 
-def placeholder_trip_repair(spark: SparkSession, root: str) -> DataFrame:
-    """The trip table with placeholder rows replaced by stop-event data where it exists."""
-    inputs = Inputs(spark, root, share_records=True)
-    return stops.repair_placeholders(inputs.trips, inputs.stop_trip_candidates).select(
-        *TRIP_COLUMNS)
+def placeholder_trip_repair(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replace placeholder rows of the trip table by stop-event data where it exists.
+
+    Repairs the table in ``folder``; without one, it is built first.
+    """
+    warehouse, inputs = jobs.Warehouse(folder or _new_folder(spark, "repair")), Inputs(spark, root, share_records=True)
+    jobs.read_trips(spark, warehouse, inputs.trips)
+    LOG.info("placeholders repaired: %d", jobs.repair_placeholders_in_place(spark, warehouse, inputs.table("stop_pages")))
+    return jobs.read_trips(spark, warehouse)
 
 
 def trip_conflict_report(spark: SparkSession, root: str) -> DataFrame:
@@ -410,19 +468,28 @@ def late_breadcrumb_report(spark: SparkSession, root: str) -> DataFrame:
 
 # Publishing and compaction ------------------------------------------------------
 
-def breadcrumb_publish(spark: SparkSession, root: str) -> DataFrame:
-    """One breadcrumb-stream message per element of each fetched feed body."""
-    return publish.breadcrumb_messages(Inputs(spark, root).table("crumb_files"))
+def breadcrumb_publish(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write one breadcrumb-stream message per element of each fetched feed body."""
+    folder = folder or _new_folder(spark, "breadcrumb-messages")
+    sent = store(publish.breadcrumb_messages(Inputs(spark, root).table("crumb_files")), f"{folder}/sent")
+    _log_counts("breadcrumb messages by vehicle", publish.write_messages(sent, f"{folder}/topic", "vehicle_id"))
+    return sent
 
 
-def stop_publish(spark: SparkSession, root: str) -> DataFrame:
-    """One doubly encoded stop-stream message per accepted stop page."""
-    return publish.stop_messages_from_rows(Inputs(spark, root).stop_rows)
+def stop_publish(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write one doubly encoded stop-stream message per accepted stop page."""
+    folder = folder or _new_folder(spark, "stop-messages")
+    sent = store(publish.stop_messages_from_rows(Inputs(spark, root).stop_rows), f"{folder}/sent")
+    _log_counts("stop messages by page", publish.write_messages(sent, f"{folder}/topic", "page_id"))
+    return sent
 
 
-def daily_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Every breadcrumb object of the fetched files, typed, with its day directory."""
-    return publish.compacted_days(Inputs(spark, root).table("crumb_files"))
+def daily_compaction(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write every breadcrumb object of the fetched files, typed, as one dataset per day directory."""
+    path = f"{folder or _new_folder(spark, 'compacted')}/days"
+    _log_counts("files merged by day", publish.write_compacted_days(Inputs(spark, root).table("crumb_files"), path))
+    schema = StructType([StructField("day", DateType()), *RAW_CRUMB_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(path).select("day", *CRUMB_FIELDS)
 
 
 # Whole loads, SQL and feeds ----------------------------------------------------
@@ -484,7 +551,7 @@ def stop_location_clusters_bound(spark: SparkSession, root: str, link_m: float =
     """
     found = clusters.standstill_positions(Inputs(spark, root, share_records=True).breadcrumbs, link_m).checkpoint()
     most = found.agg(F.max("cell_positions")).first()[0] or 0
-    logging.getLogger(__name__).info("most standstill positions in one cell: %d", most)
+    LOG.info("most standstill positions in one cell: %d", most)
     return found
 
 

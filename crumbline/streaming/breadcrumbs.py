@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbline.functions.geo import grid_cell
-from crumbline.functions.times import service_date
+from crumbline.functions.times import seconds_between, service_date
 from crumbline.operators import reports, validation
 from crumbline.plans.increments import IncrementalTables
 from crumbline.schemas import CRUMB_FIELDS
@@ -127,7 +127,7 @@ def with_window(rows: DataFrame) -> DataFrame:
     """Add the 15-minute window start (from midnight), its date and the grid cell."""
     seconds = WINDOW_MINUTES * 60
     day = F.to_date("tstamp")
-    offset = F.timestamp_diff("SECOND", day.cast("timestamp_ntz"), F.col("tstamp"))
+    offset = seconds_between(day.cast("timestamp_ntz"), F.col("tstamp"))
     start = F.timestamp_add("SECOND", F.floor(offset / seconds) * seconds,
                             day.cast("timestamp_ntz"))
     return rows.withColumns({

@@ -8,8 +8,10 @@ import os
 from common import data_dir
 from pyspark.sql import functions as F
 
-from crumbline.operators import publish
+from crumbline.operators import publish, stops
 from crumbline.plans import jobs
+from crumbline.plans.inputs import Inputs
+from crumbline.schemas import TRIP_COLUMNS
 from crumbline.sources import feeds
 from crumbline.sources.tables import read_table
 
@@ -50,12 +52,21 @@ def test_compaction_writes_one_dataset_per_day(spark, scratch_dir):
 
 
 def test_repair_in_place(spark, scratch_dir):
+    """Placeholders with stop-event data take it; a write that failed midway changes nothing."""
     root = data_dir("odd")
-    jobs.run_batch_load(spark, root, scratch_dir, "L")
-    wh = jobs.Warehouse(scratch_dir)
-    before = spark.read.parquet(wh.trip).count()
-    repaired = jobs.repair_placeholders_in_place(spark, wh, read_table(spark, root, "stop_pages"))
-    after = spark.read.parquet(wh.trip)
-    assert after.count() == before
-    assert after.select("trip_id").distinct().count() == before
-    assert repaired >= 0
+    wh, pages = jobs.Warehouse(scratch_dir), read_table(spark, root, "stop_pages")
+    candidates = stops.stop_trip_candidates(Inputs(spark, root).stop_rows).collect()
+    known = {r.trip_id: tuple(r[c] for c in TRIP_COLUMNS) for r in candidates}
+    some = sorted(known)[:3]
+    trips = [(t, -1, 1, "Weekday", "Out") for t in (*some, -5)] + [(sorted(known)[3], 77, 1, "Sunday", "Back")]
+    jobs.replace_trips(spark, wh, spark.createDataFrame(
+        trips, "trip_id long, route_id long, vehicle_id long, service_key string, direction string"))
+    # What a failed repair leaves: a newer version that was never finished.
+    spark.createDataFrame(trips[:1], "trip_id long, route_id long, vehicle_id long, service_key string, "
+                          "direction string").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{wh.path('trip')}/v2")
+    assert jobs.read_trips(spark, wh).count() == 5
+    placeholders = sum(known[t][1] != -1 for t in some)
+    assert jobs.repair_placeholders_in_place(spark, wh, pages) == placeholders == 3
+    assert sorted(map(tuple, jobs.read_trips(spark, wh).collect())) == sorted([*(known[t] for t in some), *trips[3:]])
+    assert jobs.repair_placeholders_in_place(spark, wh, pages) == 0
