@@ -6,28 +6,48 @@ import inspect
 
 from common import data_dir
 
+from crumbline.operators import geojson, publish, reports, stops
 from crumbline.plans import queries as q
+from crumbline.plans.inputs import Inputs
+from crumbline.sources import crumbs
 
 # One-row global aggregates: the null profile (one partial row per task), the calendar
 # of service days, and the final assembly of a single map document from its chunks.
 SINGLE_PARTITION_ALLOWED = {"area_speed_map", "null_profile", "silent_vehicles"}
-# Jobs that write tables, train a model or run iterations are checked elsewhere.
+# Jobs that train a model or run iterations are checked elsewhere.
 NOT_PLAIN_QUERIES = {"load_counts", "segment_travel_time_model", "stop_location_clusters",
-                     "feed_fetch"}
+                     "stop_location_clusters_bound", "feed_fetch"}
 
 
-def _queries():
+def _queries(spark, root):
     for name, fn in inspect.getmembers(q, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
         if fn.__module__ == q.__name__ and params[:2] == ["spark", "root"]:
-            if name not in NOT_PLAIN_QUERIES:
-                yield name, fn
+            # Queries with a folder write what they compute; _written has the frames they write.
+            if name not in NOT_PLAIN_QUERIES and not {"folder", "tables"} & set(params):
+                yield name, fn(spark, root)
+
+
+def _written(spark, root):
+    """What the loads and exports compute before they write it."""
+    inputs = Inputs(spark, root)
+    files = inputs.table("crumb_files")
+    yield "breadcrumb_batch_load", inputs.breadcrumbs
+    yield "stop_batch_load", inputs.trips_after_stops
+    yield "placeholder_trip_repair", stops.repair_placeholders(inputs.trips_after_stops, inputs.stop_trip_candidates)
+    yield "breadcrumb_json_scan", crumbs.scan_crumb_files(files)
+    yield "breadcrumb_publish", publish.breadcrumb_messages(files)
+    yield "stop_publish", publish.stop_messages_from_rows(inputs.stop_rows)
+    yield "daily_compaction", publish.compacted_days(files)
+    yield "area_speed_map", geojson.point_collection(q.speeds_in_area(spark, root))
+    yield "route_speed_maps", geojson.point_collection(
+        reports.routed_speeds(inputs.breadcrumbs, inputs.trips_after_stops), ["route_id"])
 
 
 def test_plans_have_no_python_and_no_hot_single_partition(spark):
     root = data_dir("sf0.001")
-    for name, fn in _queries():
-        plan = fn(spark, root)._jdf.queryExecution().executedPlan().toString()
+    for name, frame in (*_queries(spark, root), *_written(spark, root)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan, name
         assert "CartesianProduct" not in plan, name
         if name not in SINGLE_PARTITION_ALLOWED:
