@@ -12,7 +12,8 @@ among the first few of each. Work is skipped wherever a relation between sets al
   remaining shingles cannot reach the threshold are skipped.
 * Sets in a list are first compared with a few leading sets. A set that links with one takes
   over its answer, the component; only sets outside their list's main component are compared
-  with the rest of it. A large group of near copies therefore never forms all its pairs.
+  with the rest of it, by sketches that bound how many shingles two sets share. A large group of
+  near copies therefore never forms all its pairs.
 
 Shingles are compared by 48-bit hashes; see :func:`shingle_sets`.
 """
@@ -33,6 +34,9 @@ from crumbline.session import settle
 SHINGLE = 5
 PERCENT = 80
 LEADERS = 8
+# 64-bit words of a set's sketch. Sketches of 512 bits tell near copies of up to some 800 shingles apart;
+# longer sets are compared in full.
+SKETCH = 8
 # Shingles that one index task holds at a time.
 BUCKET_SHINGLES = 2_000_000
 
@@ -173,6 +177,40 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ).select("a", "b")
 
 
+def sketches(sets: DataFrame) -> DataFrame:
+    """``node`` and the parities of its shared shingles by hash, as ``SKETCH`` columns of 64 bits each.
+
+    Two sets differ in at least as many shingles as their sketches in bits.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, bits = batch.column("shingles"), 64 * SKETCH
+            owners = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            places = owners * bits + (lists.flatten().to_numpy() & (bits - 1))
+            odd = np.bincount(places, minlength=len(lists) * bits).astype(np.uint8) & 1
+            parts = np.packbits(odd).view(np.int64).reshape(len(lists), SKETCH)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), *(pa.array(part) for part in parts.T.copy())], ["node", *names])
+
+    names = [f"sketch_{number}" for number in range(SKETCH)]
+    return sets.select("node", "shingles").mapInArrow(
+        run, ", ".join(["node bigint", *(f"{name} bigint" for name in names)]))
+
+
+def may_link(x: str, y: str, percent: int) -> Column:
+    """Whether positions, sizes and sketches of two index entries leave room for a link.
+
+    Shingles that only one of the sets has count as differences, and so do the bits in which the
+    sketches of the others differ.
+    """
+    both = F.col(f"{x}.size") + F.col(f"{y}.size")
+    unlike = F.col(f"{x}.unique") + F.col(f"{y}.unique") + sum(
+        F.bit_count(F.col(f"{x}.sketch_{number}").bitwiseXOR(F.col(f"{y}.sketch_{number}")))
+        for number in range(SKETCH))
+    return (F.least(f"{x}.left", f"{y}.left") >= needed(F.col(f"{x}.size"), F.col(f"{y}.size"), percent)) & (
+        (100 + percent) * unlike <= (100 - percent) * both)
+
+
 def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Edges (``a``, ``b``) that connect all sets that links connect.
 
@@ -183,7 +221,7 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     entries = settle(sets.select(
         "node", "size", unique.alias("unique"),
         F.posexplode(F.slice("shingles", F.lit(1), prefix.cast("int"))).alias("at", "shingle")).select(
-        "shingle", "node", "size", (F.col("size") - F.col("unique") - F.col("at")).alias("left")))
+        "shingle", "node", "size", "unique", (F.col("size") - F.col("unique") - F.col("at")).alias("left")))
 
     leaders = [F.min_by("node", F.xxhash64("node", F.lit(seed))) for seed in range(LEADERS)]
     led = entries.groupBy("shingle").agg(
@@ -196,25 +234,17 @@ def linked_sets(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     # What is still apart in some list: every set outside the list's main component meets all others.
     labels = connected_components(edges)
     placed = settle(entries.join(labels, "node", "left").select(
-        "shingle", "node", "size", "left", F.coalesce("component", "node").alias("component")))
+        "shingle", "node", "size", "unique", "left", F.coalesce("component", "node").alias("component")))
     split = settle(placed.groupBy("shingle").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.mode("component").alias("main")).where("least != most").select("shingle", "main"))
-    apart = placed.join(split, "shingle")
-    # A pair is formed at its first common shingle only.
-    first = sets.select(F.col("node").alias("_node"), F.slice("shingles", F.lit(1), prefix.cast("int")).alias("prefix"))
-    apart = settle(apart.join(first, F.col("node") == F.col("_node")))
-    outside = apart.where("component != main").select(
-        "shingle", F.col("prefix").alias("prefix_x"), F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("left").alias("left_x"),
-        F.col("component").alias("component_x"))
-    inside = apart.select(
-        F.col("shingle").alias("_shingle"), F.col("prefix").alias("prefix_y"), F.col("node").alias("y"), F.col("size").alias("size_y"),
-        F.col("left").alias("left_y"), F.col("component").alias("component_y"))
-    rest = outside.join(inside, (F.col("shingle") == F.col("_shingle"))
-                        & (F.col("component_x") != F.col("component_y"))
-                        & (F.least("left_x", "left_y") >= needed(F.col("size_x"), F.col("size_y"), percent))
-                        & (F.get(F.array_intersect("prefix_x", "prefix_y"), F.lit(0)) == F.col("shingle")))
-    rest = rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    apart = settle(placed.join(split, "shingle"))
+    sketched = settle(sketches(sets.join(apart.select("node").distinct(), "node", "left_semi")))
+    apart = apart.join(sketched, "node")
+    rest = apart.where("component != main").alias("x").join(apart.alias("y"), (
+        F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+        & may_link("x", "y", percent))
+    rest = rest.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
     return edges.unionAll(verified(rest, sets, percent))
 
 
