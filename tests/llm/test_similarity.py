@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from crumbline.llm import similarity
 from crumbline.llm.components import connected_components
 
@@ -45,7 +47,10 @@ def edited_copies(seed):
     return texts
 
 
-def test_components_equal_brute_force(spark):
+@pytest.mark.parametrize("leaders", [1, similarity.LEADERS])
+def test_components_equal_brute_force(spark, monkeypatch, leaders):
+    """With one leading set a list, more links are left to the comparison by sketches."""
+    monkeypatch.setattr(similarity, "LEADERS", leaders)
     texts = edited_copies(5) + [None, "", " ", "one", "One", "a b c d", "a b c d e"]
     rows = list(enumerate(texts))
     random.Random(1).shuffle(rows)
