@@ -12,9 +12,9 @@ No step pairs up all the points of a place:
    pairs of cells at once: all positions are near enough, or none are. Other cells are cut
    into finer ones, whose boxes are compared in the same way, until few enough positions
    are left to compare one by one.
-3. Components of the cell graph are found by min-label propagation with pointer
-   jumping, which needs a number of rounds logarithmic in the longest chain. Each round
-   is checkpointed to cut the lineage.
+3. Components of the cell graph are found by contraction: each node merges into the first of
+   its neighbours in a random order, new in each round, and the merged nodes form the next,
+   much smaller graph. Long chains shrink as fast as crowds, and each round is stored.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.functions.geo import EARTH_RADIUS_M, haversine_m
+from crumbline.session import settle
 
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180.0
 # Keeps the cell diagonal safely below the link distance.
@@ -105,7 +106,8 @@ def linked_cells(positions: DataFrame, link_m: float, max_abs_lat: float) -> Dat
     found, enough = None, max(DIRECT_PAIRS, DIRECT_SHARE * positions.count())
     for level in range(FINEST + 1):
         pairs = pairs.where(_box_distance(near=True) <= link_m * (1 + BOX_MARGIN)).withColumn(
-            "linked", _box_distance(near=False) <= link_m * (1 - BOX_MARGIN)).checkpoint()
+            "linked", _box_distance(near=False) <= link_m * (1 - BOX_MARGIN))
+        pairs = settle(pairs)
         sure = pairs.where("linked").select("src", "dst").distinct()
         found = sure if found is None else found.unionByName(sure)
         pairs = pairs.join(sure, ["src", "dst"], "left_anti").drop("linked")
@@ -135,25 +137,29 @@ def linked_cells(positions: DataFrame, link_m: float, max_abs_lat: float) -> Dat
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(node, label)``: the smallest node id of each node's connected component."""
-    labels = nodes.select(F.col("node"), F.col("node").alias("label"))
-    while True:
-        # Propagate: each node takes the smallest label among itself and its neighbours.
-        from_neighbours = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        spread = labels.unionByName(from_neighbours).groupBy("node").agg(
-            F.min("label").alias("label"))
-        # Jump: a node takes its label's label, halving chain lengths each round.
-        jumped = spread.join(
-            spread.select(F.col("node").alias("label"), F.col("label").alias("label2")),
-            "label", "left",
-        ).select("node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+    """``(node, label)``: the id of one node of each node's connected component.
+
+    ``edges`` are stored and hold each pair in both directions.
+    """
+    steps: list[DataFrame] = []
+    while not edges.isEmpty():
+        def ranked(node: str) -> Column:
+            return F.struct(F.xxhash64(node, F.lit(len(steps))).alias("rank"), F.col(node).alias("node"))
+
+        merged = settle(edges.groupBy("src").agg(F.min(ranked("dst")).alias("first")).select(
+            F.col("src").alias("node"), F.least("first", ranked("src"))["node"].alias("label")))
+        steps.append(merged)
+        for end in ("src", "dst"):
+            edges = edges.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("label", f"_{end}")
+        edges = settle(edges.where("_src != _dst").select(F.col("_src").alias("src"), F.col("_dst").alias("dst")).distinct())
+    labels = nodes.select("node", F.col("node").alias("label"))
+    if steps:
+        named = steps.pop()
+        while steps:
+            later = named.select(F.col("node").alias("label"), F.col("label").alias("last"))
+            named = settle(steps.pop().join(later, "label", "left").select("node", F.coalesce("last", "label").alias("label")))
+        labels = nodes.join(named, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    return labels
 
 
 def _standstills(breadcrumbs: DataFrame) -> DataFrame:
@@ -162,10 +168,11 @@ def _standstills(breadcrumbs: DataFrame) -> DataFrame:
 
 def position_clusters(points: DataFrame, link_m: float) -> DataFrame:
     """Each distinct position with its ``points`` and the ``label`` of its cluster, stored."""
-    positions = with_cell(points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("points")), link_m).checkpoint()
+    positions = settle(with_cell(points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("points")), link_m))
     bound = positions.agg(F.max(F.abs("latitude")).alias("m")).first()["m"] or 0.0
-    links = linked_cells(positions, link_m, float(bound)).checkpoint()
-    edges = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    links = linked_cells(positions, link_m, float(bound))
+    edges = settle(links.withColumn("ends", F.explode(F.array(F.struct("src", "dst"), F.struct(
+        F.col("dst").alias("src"), F.col("src").alias("dst"))))).select("ends.*"))
     labels = components(positions.select(F.col("cell").alias("node")).distinct(), edges)
     return positions.join(labels.withColumnRenamed("node", "cell"), "cell").select(
         "latitude", "longitude", "points", "label")
@@ -177,7 +184,7 @@ def stop_location_clusters(breadcrumbs: DataFrame, link_m: float = 25.0,
 
     Columns ``points, trips, center_lat, center_lon``.
     """
-    still = _standstills(breadcrumbs).checkpoint()
+    still = settle(_standstills(breadcrumbs))
     labels = position_clusters(still, link_m).drop("points")
     return still.join(labels, ["latitude", "longitude"]).groupBy("label").agg(
         F.count(F.lit(1)).alias("points"),
@@ -193,8 +200,8 @@ def standstill_positions(breadcrumbs: DataFrame, link_m: float = 25.0) -> DataFr
     ``points`` counts its breadcrumbs, ``cell_positions`` the positions in its cell of about 25 metres.
     A cluster of any size has the name of its southernmost position, the westernmost of equals.
     """
-    positions = position_clusters(_standstills(breadcrumbs), link_m).withColumns({
-        "cell_y": F.floor(F.col("latitude") * 4448), "cell_x": F.floor(F.col("longitude") * 3118)}).checkpoint()
+    positions = settle(position_clusters(_standstills(breadcrumbs), link_m).withColumns({
+        "cell_y": F.floor(F.col("latitude") * 4448), "cell_x": F.floor(F.col("longitude") * 3118)}))
     cells = positions.groupBy("cell_y", "cell_x").agg(F.count(F.lit(1)).alias("cell_positions"))
     clusters = positions.groupBy("label").agg(
         F.min(F.struct("latitude", "longitude")).alias("first"), F.sum("points").alias("cluster_points"))

@@ -12,6 +12,7 @@ from common import data_dir
 from crumbline.functions.geo import EARTH_RADIUS_M
 from crumbline.operators import clusters
 from crumbline.plans.inputs import Inputs
+from crumbline.session import settle
 
 
 def haversine(a, b):
@@ -112,3 +113,18 @@ def test_crowded_neighbours_are_decided_as_groups(spark):
 def test_no_standstill_gives_no_cluster(spark):
     empty = points_frame(spark, [(45.5, -122.6)]).where("speed > 0")
     assert clusters.standstill_positions(empty).count() == clusters.stop_location_clusters(empty).count() == 0
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    """A made-up chain on which the smallest id would spread by one node a round: 0, 400, 399, ..., 1."""
+    stored = []
+    monkeypatch.setattr(clusters, "settle", lambda df: stored.append(df) or settle(df))
+    chain = [0, *range(400, 0, -1)]
+    ends = [*zip(chain, chain[1:]), (500, 501)]
+    edges = spark.createDataFrame([*ends, *((b, a) for a, b in ends)], "src long, dst long")
+    nodes = spark.createDataFrame([(n,) for n in [*chain, 500, 501, 600]], "node long")
+    groups = {}
+    for row in clusters.components(nodes, edges).collect():
+        groups.setdefault(row.label, set()).add(row.node)
+    assert sorted(map(sorted, groups.values())) == [sorted(chain), [500, 501], [600]]
+    assert len(stored) < 60
