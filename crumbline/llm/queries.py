@@ -98,14 +98,11 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines with words of each document, and how many of them nearly repeat earlier ones."""
-    docs = read_table(spark, folder, "documents")
-    judged = repeated_lines.judge_lines(docs).groupBy(F.col("doc_id").alias("_id"), "text_key").agg(
-        F.count("*").alias("n_lines"), F.count_if("repeats").alias("n_removed"))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("_key"))
-    return rows.join(judged, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("text_key")),
-                     "left").select("doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
-                                    F.coalesce("n_removed", F.lit(0)).alias("n_removed"))
+    """Lines with words of each document, how many of them nearly repeat earlier ones, and a digest of
+    the text without those."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_lines.cut_repeated_lines(docs).select(
+        F.col("document.doc_id").alias("doc_id"), "n_lines", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -171,22 +171,32 @@ def judge_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       & (F.col("line") == F.col("_line")), "left").select(*PLACE, F.col("_line").isNull().alias("repeats"))
 
 
-def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                        percent: int = PERCENT) -> DataFrame:
-    """The documents, with all their columns, without the lines that repeat earlier ones.
+def cut_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                       percent: int = PERCENT) -> DataFrame:
+    """Each row of ``docs`` as ``document``, with ``kept``, its text without the lines that repeat earlier ones.
 
-    Lines without words stay. A document that loses all its words is dropped; one that had none,
-    such as a null or empty text, stays as it is.
+    ``n_lines`` counts its lines with words and ``n_removed`` those cut. Lines without words stay.
     """
-    repeated = judge_lines(docs, doc_id, text, percent).groupBy("doc_id", "text_key").agg(
-        F.collect_set(F.when(F.col("repeats"), F.col("line"))).alias("_cut"),
-        F.bool_and("repeats").alias("_all")).where(F.size("_cut") > 0)
+    judged = judge_lines(docs, doc_id, text, percent).groupBy("doc_id", "text_key").agg(
+        F.count(F.lit(1)).alias("_lines"), F.collect_set(F.when(F.col("repeats"), F.col("line"))).alias("_cut"))
     rows = docs.select(F.struct("*").alias("document"), F.xxhash64(text).alias("_key"))
     marked = rows.join(
-        repeated.select(F.col("doc_id").alias("_id"), F.col("text_key"), "_cut", "_all"),
+        judged.select(F.col("doc_id").alias("_id"), "text_key", "_lines", "_cut"),
         F.col("document")[doc_id].eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("text_key")), "left")
-    kept = F.array_join(F.filter(F.split(F.col("document")[text], "\n"),
-                                 lambda _, i: ~F.array_contains("_cut", i)), "\n")
-    return marked.where(~F.coalesce("_all", F.lit(False))).select(
-        F.when(F.col("_cut").isNull(), F.col("document")).otherwise(
-            F.col("document").withField(text, kept)).alias("document")).select("document.*")
+    whole = F.col("document")[text]
+    kept = F.array_join(F.filter(F.split(whole, "\n"), lambda _, i: ~F.array_contains("_cut", i)), "\n")
+    return marked.select(
+        "document", F.when(F.size("_cut") > 0, kept).otherwise(whole).alias("kept"),
+        F.coalesce("_lines", F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("_cut"), F.lit(0)).cast("long").alias("n_removed"))
+
+
+def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                        percent: int = PERCENT) -> DataFrame:
+    """The documents, with all their columns, without the lines that repeat earlier ones.
+
+    A document that loses all its words is dropped; one that had none, such as a null or empty
+    text, stays as it is.
+    """
+    left = cut_repeated_lines(docs, doc_id, text, percent).where("n_removed < n_lines or n_lines = 0")
+    return left.select(F.col("document").withField(text, F.col("kept")).alias("document")).select("document.*")

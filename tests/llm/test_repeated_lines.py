@@ -1,10 +1,11 @@
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from crumbline.llm import repeated_lines
+from crumbline.llm import queries, repeated_lines
 
 
 def brute_force(rows):
@@ -56,3 +57,12 @@ def test_texts_lose_repeated_lines(spark, odd_docs):
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == {1: "a b c\n\nd e", 2: "new line", 4: None}
     assert {100, 101, 102} <= {r["doc_id"] for r in repeated_lines.drop_repeated_lines(odd_docs).collect()}
     assert repeated_lines.drop_repeated_lines(odd_docs.limit(0)).count() == 0
+
+
+def test_query_reports_the_text_that_stays(spark, scratch_dir):
+    """Made-up texts; the last two lose every line and have none."""
+    rows = [(1, "a b c\n\nd e"), (2, "d  E\nnew line"), (3, "A b c"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: tuple(r)[1:] for r in queries.lines_without_repeats(spark, scratch_dir).collect()}
+    digest = [sha256(text.encode()).hexdigest() for text in (rows[0][1], "new line", "")]
+    assert found == {1: (2, 0, digest[0]), 2: (2, 1, digest[1]), 3: (1, 1, digest[2]), 4: (0, 0, None)}

@@ -58,7 +58,8 @@ def test_point_of_a_trip_on_many_days_rewrites_only_changed_days(spark, tmp_path
     days = [f"{day:02d}MAR2026:00:00:00" for day in range(1, 9)]
     base = random_records(random.Random(0), 1)[0] | {"EVENT_NO_TRIP": -1}
     old = [base | {"OPD_DATE": day, "ACT_TIME": 100 * k, "METERS": 10 * k} for k, day in enumerate(days)]
-    tables = increments.IncrementalTables(spark, str(tmp_path), spark.createDataFrame([], increments.SCHEMAS["trip"]))
+    tables = increments.IncrementalTables(spark, str(tmp_path), spark.createDataFrame([], ",".join(f"{c} string" if c in (
+        "service_key", "direction") else f"{c} long" for c in TRIP_COLUMNS)))
     for load_id, records in enumerate([old, [base | {"OPD_DATE": days[4], "ACT_TIME": 350, "METERS": 99}]], 1):
         tables.add(load_id, spark.createDataFrame(
             [(*r.values(), bruteforce.service_day(r["OPD_DATE"])) for r in records], SCHEMA))
