@@ -38,9 +38,11 @@ def stop_location_positions(stop_rows: DataFrame, valid: DataFrame, limit_s: int
             seconds.schema["point"].dataType)))
     trip = Window.partitionBy("page_date", "trip_no").orderBy("time")
     until = trip.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    since = trip.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    # In reverse order this takes one pass. A frame that reaches forward to the end is read anew for each row.
+    since = Window.partitionBy("page_date", "trip_no").orderBy(F.desc("time")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
     placed = both.select("location_id", "time", F.last("point", ignorenulls=True).over(until).alias("before"),
-                         F.first("point", ignorenulls=True).over(since).alias("after")).where(
+                         F.last("point", ignorenulls=True).over(since).alias("after")).where(
         F.col("location_id").isNotNull())
 
     def near(point: str) -> F.Column:

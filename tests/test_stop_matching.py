@@ -56,6 +56,12 @@ def close(found, expected):
         assert all(x == y or math.isclose(x, y, rel_tol=1e-9) for x, y in zip(a, b)), (a, b)
 
 
+def test_positions_look_back_only(spark):
+    """A frame up to a trip's end takes time with the square of its points."""
+    plan = queries.stop_location_positions(spark, data_dir("odd"))._jdf.queryExecution().toString().lower()
+    assert "currentrow" in plan.replace("$", "") and "unboundedfollowing" not in plan
+
+
 def test_stop_location_positions(spark, odd):
     found = queries.stop_location_positions(spark, data_dir("odd")).collect()
     close(found, plain_positions(*odd))
