@@ -4,7 +4,8 @@ A point's speed depends on the point before it in its trip, and the first point'
 point therefore changes only its own second, the trip's next second and the trip's first one. These few
 seconds, with their neighbours, are computed once without and once with the new records; the difference
 is what the table loses and gains. The rest of a trip is not read beyond its keys, so that a trip id
-which spans every day, such as the not-in-service id, costs no more than its changes.
+which spans every day, such as the not-in-service id, costs no more than its changes. Trips without
+earlier records have nothing to compare: all their rows are new.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.functions.times import event_timestamp, service_date
-from crumbline.operators.speed import SECOND, TRIP, point_speeds
-from crumbline.schemas import BREADCRUMB_COLUMNS
+from crumbline.operators.joins import broadcast_if_small
+from crumbline.operators.speed import SECOND, TRIP, breadcrumb_rows, point_speeds
+from crumbline.schemas import BREADCRUMB_COLUMNS, CRUMB_FIELDS
 
 
 def affected_seconds(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -41,16 +43,26 @@ def affected_seconds(stored: DataFrame, new: DataFrame) -> DataFrame:
 def row_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Breadcrumb rows that the table gains (``change`` above 0) or loses (below 0) by ``new`` records.
 
-    Both inputs are valid records; ``stored`` are those that the table was made from. Equal rows come
-    once, with their number. Columns: ``service_date``, the breadcrumb columns and ``change``.
+    Both inputs are valid records; ``stored`` are those that the table was made from. Columns:
+    ``service_date``, the breadcrumb columns and ``change``, the number of such rows.
     """
-    columns = [c for c in new.columns if c in stored.columns]
-    touched = new.select(TRIP).distinct()
-    earlier = stored.select(*columns).join(touched, TRIP, "left_semi")
+    columns = ["service_date", *BREADCRUMB_COLUMNS]
+    # Only trips with both stored and new records are compared. Their ids are few beside the records,
+    # so that the stored records of all other trips stay where they are.
+    touched = broadcast_if_small(new.select(TRIP).distinct())
+    earlier = stored.select(*CRUMB_FIELDS).join(touched, TRIP, "left_semi")
+    grown = broadcast_if_small(earlier.select(TRIP).distinct())
+    first = breadcrumb_rows(new.select(*CRUMB_FIELDS).join(grown, TRIP, "left_anti"), with_service_date=True)
+    compared = _compared_rows(earlier, new.select(*CRUMB_FIELDS).join(grown, TRIP, "left_semi"))
+    return first.select(*columns, F.lit(1).cast("long").alias("change")).unionByName(compared)
+
+
+def _compared_rows(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes of trips that have ``earlier`` records. Equal rows come once, with their number."""
     seconds = affected_seconds(earlier, new)
     # Version 0 is the table as it was, version 1 as it will be.
     old = earlier.join(seconds, [TRIP, SECOND]).withColumn("version", F.explode(F.array(F.lit(0), F.lit(1))))
-    added = new.select(*columns).withColumns({"changed": F.lit(True), "version": F.lit(1)})
+    added = new.withColumns({"changed": F.lit(True), "version": F.lit(1)})
     rows = point_speeds(old.unionByName(added), extra_keys=("version",)).where(
         F.col("changed") & F.col("speed").isNotNull()).select(
         service_date(F.col("OPD_DATE")).alias("service_date"),
@@ -61,10 +73,14 @@ def row_changes(stored: DataFrame, new: DataFrame) -> DataFrame:
         F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """``rows`` with the changes made; equal rows are separate rows."""
+def apply_changes(changes: DataFrame) -> DataFrame:
+    """The rows that all ``changes`` of a table leave; equal rows are separate rows.
+
+    Only trips that lost a row are put together; the rows of others are read as they lie.
+    """
     columns = ["service_date", *BREADCRUMB_COLUMNS]
-    total = rows.select(*columns, F.lit(1).cast("long").alias("change")).unionByName(
-        changes.select(*columns, "change")).groupBy(*columns).agg(F.sum("change").cast("int").alias("change"))
-    return total.where(F.col("change") > 0).select(
-        *columns, F.explode(F.array_repeat(F.lit(1), F.col("change"))).alias("_copy")).drop("_copy")
+    corrected = broadcast_if_small(changes.where(F.col("change") < 0).select("trip_id").distinct())
+    total = changes.join(corrected, "trip_id", "left_semi").groupBy(*columns).agg(F.sum("change").alias("change"))
+    rows = changes.join(corrected, "trip_id", "left_anti").select(*columns, "change").unionByName(total)
+    return rows.where(F.col("change") > 0).select(
+        *columns, F.explode(F.array_repeat(F.lit(1), F.col("change").cast("int"))).alias("_copy")).drop("_copy")

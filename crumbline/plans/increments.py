@@ -5,9 +5,9 @@ Tables under ``root``, every one with a partition for each load:
 - ``records``: the valid records of each load, by service day;
 - ``trip``: each trip that the load has records of and the first trip table lacks, with its earliest
   vehicle in the load, and whether earlier loads knew it;
-- ``changes``: breadcrumb rows that the load added or removed, by service day;
-- ``breadcrumb``: the new content of the service days that the load changed. A day's current rows
-  are those of the last load that changed it;
+- ``breadcrumb``: rows that the load added or removed, by service day, with their number in ``change``,
+  below 0 for removed ones. The current rows are what all loads' changes leave. So a trip id that spans
+  every day, whose speeds each load corrects in places, does not make each load write every day anew;
 - ``loads``: one row of counts for each finished load, written last.
 
 A load reads only what earlier loads wrote and replaces its own partitions. One that failed midway can
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from crumbline.operators import increment
 from crumbline.schemas import (
-    BREADCRUMB_COLUMNS,
     CRUMB_FIELDS,
     PLACEHOLDER_DIRECTION,
     PLACEHOLDER_ROUTE,
@@ -38,8 +37,7 @@ SCHEMAS = {
                "service_date date, load_id int",
     "trip": "trip_id bigint, first struct<ACT_TIME: bigint, METERS: bigint, VEHICLE_ID: bigint>, known boolean, "
             "load_id int",
-    "changes": f"{ROWS}, change bigint, service_date date, load_id int",
-    "breadcrumb": f"{ROWS}, service_date date, load_id int",
+    "breadcrumb": f"{ROWS}, change bigint, service_date date, load_id int",
     "loads": "records bigint, rows_added bigint, rows_removed bigint, rows_total bigint, trips_inserted bigint, "
              "load_id int",
 }
@@ -68,11 +66,9 @@ class IncrementalTables:
             dynamic_overwrite(rows.withColumn("load_id", F.lit(load_id)), f"{self.root}/{name}", ["load_id", *by])
         return self._read(name).where(F.col("load_id") == load_id)
 
-    def breadcrumbs(self, before: int | None = None) -> DataFrame:
+    def breadcrumbs(self) -> DataFrame:
         """The current breadcrumb rows, with ``service_date``."""
-        last = self._read("changes", before).groupBy("service_date").agg(F.max("load_id").alias("load_id"))
-        return self._read("breadcrumb", before).join(last, ["service_date", "load_id"], "left_semi").select(
-            "service_date", *BREADCRUMB_COLUMNS)
+        return increment.apply_changes(self._read("breadcrumb"))
 
     def trips(self) -> DataFrame:
         """The current trip table. A trip that only breadcrumbs name has the vehicle of its earliest
@@ -95,7 +91,7 @@ class IncrementalTables:
 
     def changes(self, load_id: int) -> DataFrame:
         """Breadcrumb rows that a load added or removed."""
-        return self._read("changes").where(F.col("load_id") == load_id)
+        return self._read("breadcrumb").where(F.col("load_id") == load_id)
 
     def add(self, load_id: int, records: DataFrame) -> None:
         """Add valid ``records`` as load ``load_id``; loads are added in order of their numbers."""
@@ -103,16 +99,14 @@ class IncrementalTables:
             return
         new = self._write(records.select(*CRUMB_FIELDS, "service_date"), "records", load_id, ("service_date",))
         trips = self._write(self._trip_log(load_id, new), "trip", load_id).where(~F.col("known"))
-        changes = self._write(increment.row_changes(self._read("records", load_id), new), "changes", load_id,
+        changes = self._write(increment.row_changes(self._read("records", load_id), new), "breadcrumb", load_id,
                               ("service_date",))
-        days = changes.select("service_date").distinct()
-        kept = self.breadcrumbs(load_id).join(days, "service_date", "left_semi")
-        self._write(increment.apply_changes(kept, changes), "breadcrumb", load_id, ("service_date",))
         change = F.col("change")
         counts = changes.agg(F.coalesce(F.sum(F.greatest(change, F.lit(0))), F.lit(0)).alias("rows_added"),
                              F.coalesce(F.sum(F.greatest(-change, F.lit(0))), F.lit(0)).alias("rows_removed"))
-        for name, table in (("records", new), ("trips_inserted", trips), ("rows_total", self.breadcrumbs())):
+        for name, table in (("records", new), ("trips_inserted", trips)):
             counts = counts.join(table.agg(F.count(F.lit(1)).alias(name)))
+        counts = counts.join(self._read("breadcrumb").agg(F.coalesce(F.sum(change), F.lit(0)).alias("rows_total")))
         self._write(counts, "loads", load_id)
 
 

@@ -67,6 +67,19 @@ def test_point_of_a_trip_on_many_days_rewrites_only_changed_days(spark, tmp_path
     assert [r[0].day for r in written.collect()] == [5]
 
 
+def test_late_point_writes_no_unchanged_row(spark, tmp_path):
+    """Only the new point's row and the next one's old and new speed are written, not their whole day."""
+    base = random_records(random.Random(0), 1)[0] | {"EVENT_NO_TRIP": -1, "OPD_DATE": "01MAR2026:00:00:00"}
+    old = [base | {"ACT_TIME": 100 * k, "METERS": 10 * k} for k in range(50)]
+    tables = increments.IncrementalTables(spark, str(tmp_path), spark.createDataFrame([], ",".join(f"{c} string" if c in (
+        "service_key", "direction") else f"{c} long" for c in TRIP_COLUMNS)))
+    for load_id, records in enumerate([old, [base | {"ACT_TIME": 2050, "METERS": 207}]], 1):
+        tables.add(load_id, spark.createDataFrame(
+            [(*r.values(), bruteforce.service_day(r["OPD_DATE"])) for r in records], SCHEMA))
+    assert spark.read.parquet(f"{tmp_path}/breadcrumb").where("load_id = 2").count() == 3
+    assert tables.breadcrumbs().count() == 51
+
+
 def test_query_continues_from_its_tables(spark, tmp_path):
     """On the odd tables the last total equals the batch load, and a second run adds nothing."""
     found = queries.breadcrumb_incremental_load(spark, data_dir("odd"), str(tmp_path)).orderBy("load_date").collect()
