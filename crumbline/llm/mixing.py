@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from crumbline.llm.text import words
+from crumbline.llm.text import bind, words
+from crumbline.operators.joins import broadcast_if_small
 from crumbline.session import settle
 
 WEIGHTS = (3, 1, 2)
@@ -105,6 +106,14 @@ def slots(targets: DataFrame, count: int) -> DataFrame:
         "slot", "slot_source", "slot_block")
 
 
+def cut_pieces(text: Column, pieces: Column) -> Column:
+    """Add ``cut`` to each of a document's pieces: its words, with the white space after each."""
+    # The text starts with its first word. It is taken apart once, however many pieces it has.
+    spaced = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), 0)
+    return bind(spaced, lambda found: F.transform(pieces, lambda piece: piece.withField("cut", F.array_join(
+        F.slice(found, (piece["from_word"] + 1).cast("int"), (piece["to_word"] - piece["from_word"]).cast("int")), ""))))
+
+
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
         weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
         block_words: int = 1024, seed: int = 1, with_text: bool = False) -> DataFrame:
@@ -113,20 +122,23 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
     Columns: ``doc_id``, ``source``, ``size`` (words of the document), ``source_size``,
     ``target`` (of its source), ``slot``, ``place`` (first word within its source's part of the mix),
     ``from_word`` and ``to_word`` (end exclusive), ``piece`` (number of the piece within the
-    document) and, if ``with_text``, ``document``: all columns of the input, as a struct.
+    document) and, if ``with_text``, ``document``: all columns of the input, as a struct,
+    with the text cut to the piece's words (white space between them kept).
     ``row`` tells documents with equal ids apart.
 
     A document of which nothing is taken, such as a null or empty one, gives one row with a
     null slot and no words. Blocks that the sequence has not reached at its end close the mix,
     so each source gives its target, rounded to a word. Equal seeds give equal mixes.
     """
+    # The documents' columns stay apart until the end, so that their texts can be left behind.
+    own = {name: f"_own_{place}" for place, name in enumerate(docs.columns)} if with_text else {}
     rows = max(1, docs.count())
     buckets = math.isqrt(rows - 1) + 1
     sized = docs.select(
         F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
         F.size(words(F.col(text))).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col(doc_id)).alias("_order"),
-        *([F.struct("*").alias("document")] if with_text else []))
+        *(F.col(f"`{name}`").alias(column) for name, column in own.items()))
     sized = sized.withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
     totals = settle(bucket_totals(sized, "source", "_bucket", "size"))
     targets = settle(source_targets(totals, weights, share, most))
@@ -148,10 +160,19 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
             F.greatest(p["low"], b * block_words).alias("place"),
             (F.greatest(p["low"], b * block_words) - p["low"]).alias("from_word"),
             (F.least(p["high"], (b + 1) * block_words) - p["low"]).alias("to_word")))))
-    placed = placed.withColumn("_pieces", pieces).select(
-        "*", F.posexplode_outer("_pieces").alias("piece", "_piece")).drop("_pieces").select(
-        "*", "_piece.*")
+    if with_text:
+        # Each piece takes its own words along, not the whole document.
+        pieces = cut_pieces(F.col(own[text]), pieces)
+        own[text], whole = "cut", own[text]
+        placed = placed.withColumn("_pieces", pieces).drop(whole)
+    else:
+        placed = placed.withColumn("_pieces", pieces)
+    placed = placed.select("*", F.posexplode_outer("_pieces").alias("piece", "_piece")).drop("_pieces").select(
+        "*", "_piece.*").drop("_piece")
+    # A slot is a few bytes, so up to a million of them go to the texts instead of the other way round.
     schedule = slots(targets, count)
+    if with_text:
+        schedule = broadcast_if_small(settle(schedule))
     mixed = placed.join(schedule, placed["source"].eqNullSafe(schedule["slot_source"])
                         & (placed["block"] == schedule["slot_block"]), "left")
     late = F.when(F.col("block").isNotNull(), count + F.col("block"))
@@ -160,7 +181,8 @@ def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str
         F.coalesce("slot", late).alias("slot"), "place",
         F.coalesce("from_word", F.lit(0)).alias("from_word"),
         F.coalesce("to_word", F.lit(0)).alias("to_word"),
-        "piece", F.struct("_order", "_start").alias("row"), *(["document"] if with_text else []))
+        "piece", F.struct("_order", "_start").alias("row"), *(
+            [F.struct(*(F.col(column).alias(name) for name, column in own.items())).alias("document")] if with_text else []))
 
 
 def taken_words(pieces: DataFrame) -> DataFrame:
@@ -176,10 +198,7 @@ def mixed_texts(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     between them kept), and ``mix_slot``, ``mix_place``, ``mix_words``.
     """
     pieces = mix(docs, text=text, with_text=True, **options).where(F.col("to_word") > 0)
-    # Words with the white space that follows them; the text starts with its first word.
-    spaced = F.regexp_extract_all(F.col("document")[text], F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), 0)
-    cut = F.array_join(F.slice(spaced, F.col("from_word") + 1, F.col("to_word") - F.col("from_word")), "")
     return pieces.select(
-        F.col("document").withField(text, cut).alias("document"), F.col("slot").alias("mix_slot"),
+        "document", F.col("slot").alias("mix_slot"),
         F.col("place").alias("mix_place"), (F.col("to_word") - F.col("from_word")).alias("mix_words"),
     ).select("document.*", "mix_slot", "mix_place", "mix_words")

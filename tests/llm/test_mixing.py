@@ -66,3 +66,11 @@ def test_texts_of_the_mix(spark):
 def test_empty_table(odd_docs):
     assert mixing.mix(odd_docs.limit(0)).count() == 0
     assert mixing.mixed_texts(odd_docs.limit(0)).count() == 0
+
+
+def test_piece_carries_only_its_own_words(spark):
+    """A long document in many pieces would otherwise be moved once for each of them."""
+    docs = spark.createDataFrame([(1, "a b  c d e", "s")], "doc_id long, text string, source string")
+    rows = mixing.mix(docs, share=1.0, block_words=2, with_text=True).orderBy("place").collect()
+    assert [row.document.text for row in rows] == ["a b  ", "c d ", "e"]
+    assert {tuple(row.document.asDict()) for row in rows} == {("doc_id", "text", "source")}
