@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from crumbline.functions.geo import grid_cell
 from crumbline.functions.times import seconds_between, service_date
 from crumbline.operators import reports, validation
+from crumbline.operators.joins import broadcast_if_small
 from crumbline.plans.increments import IncrementalTables
 from crumbline.schemas import CRUMB_FIELDS
 from crumbline.sinks.files import dynamic_overwrite, read_parquet_or_empty
@@ -106,7 +107,8 @@ class BreadcrumbStreamLoad:
             *CRUMB_FIELDS, service_date(F.col("OPD_DATE")).alias("service_date")))
         changes = self.tables.changes(batch_id)
         if "summaries" in self.keep:
-            trips = changes.select("trip_id").distinct()
+            # Sent to the rows, the few trip ids and days keep all stored rows from being moved.
+            trips = broadcast_if_small(changes.select("trip_id").distinct())
             summaries = reports.trip_summary(self.breadcrumbs().join(trips, "trip_id", "left_semi"))
             self._write(trips.join(summaries, "trip_id", "left").fillna(0, ["points"]), "summaries", batch_id)
         if "windows" in self.keep:
