@@ -120,7 +120,7 @@ class BreadcrumbStreamLoad:
         # A row lies on its service day or the next one, so a window has rows of two service days.
         days = touched.select(F.explode(F.array("window_date", F.date_sub("window_date", 1))).alias(
             "service_date")).distinct()
-        rows = with_window(reports.finite_speeds(self.breadcrumbs().join(days, "service_date", "left_semi")))
+        rows = with_window(reports.finite_speeds(self.breadcrumbs().join(F.broadcast(days), "service_date", "left_semi")))
         found = rows.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("points"), F.avg("speed").alias("mean_speed"))
         return touched.drop("window_date").join(found, list(WINDOW_KEYS), "left").fillna(0, ["points"])
 
