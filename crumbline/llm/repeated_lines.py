@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.llm.text import bind
@@ -133,12 +133,12 @@ def later_sets(sets: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     entries = sets.select("number", "size", *SKETCHES, F.posexplode("prefix").alias("at", "token")).select(
         "token", "number", "size", *SKETCHES, (F.col("size") - F.col("at")).alias("rest"))
     entry = F.struct("number", "size", *SKETCHES, "rest")
-    listed = sets.select(F.explode("prefix").alias("token")).groupBy("token").count()
-    long_lists = broadcast_if_small(settle(listed.where(F.col("count") >= LONG_LIST).select("token")))
-    earliest = F.first(entry).over(Window.partitionBy("token").orderBy("number"))
-    led = entries.join(long_lists, "token", "left_semi").select(
-        entry.alias("x"), earliest.alias("y")).where("x.number > y.number")
-    settled = settle(verified(led.where(may_match("x", "y", percent)).select(
+    # Each task brings a list down to its earliest entry before lists meet; then every entry looks at that one.
+    leading = entries.groupBy("token").agg(F.count(F.lit(1)).alias("sets"), F.min(entry).alias("first")).where(
+        F.col("sets") >= LONG_LIST).select("token", "first.*")
+    led = entries.alias("x").join(broadcast_if_small(settle(leading)).alias("y"), (
+        F.col("x.token") == F.col("y.token")) & (F.col("x.number") > F.col("y.number")) & may_match("x", "y", percent))
+    settled = settle(verified(led.select(
         F.col("x.number").alias("x"), F.col("y.number").alias("y")), sets, lines, percent))
 
     # An outer join stays above the shuffle by token, which both sides of the next join then share.
