@@ -69,16 +69,17 @@ def stop_segment_speeds(segments: DataFrame, breadcrumbs: DataFrame) -> DataFram
         "start": F.try_add(midnight, F.col("arrive_time")), "end": F.try_add(midnight, F.col("next_arrive_time")),
     }).where(F.col("end") > F.col("start")).withColumn(
         "level", F.greatest(F.lit(LEAST_LEVEL), F.ceil(F.log2((F.col("end") - F.col("start")).cast("double")))).cast("int"))
-    width = F.pow(F.lit(2.0), F.col("level"))
 
     def bucket(second: F.Column) -> F.Column:
-        return F.floor(second / width)
+        return F.call_function("shiftright", second, F.col("level"))
 
     placed = timed.withColumn("bucket", F.explode(F.array_distinct(F.array(
         bucket(F.col("start")), bucket(F.col("end") - 1)))))
     levels = timed.select(F.col("trip_no").alias("trip_id"), "level").distinct()
-    points = finite_speeds(breadcrumbs).select(
-        "trip_id", "speed", epoch_seconds(F.col("tstamp")).alias("second")).join(
+    # A column that may be null is tested for that below the join, which would compute the seconds, and the
+    # timestamp for each part of them, over again. Every row has a timestamp, so the default is never used.
+    second = F.coalesce(epoch_seconds(F.col("tstamp")), F.lit(-1 << 62))
+    points = finite_speeds(breadcrumbs).select("trip_id", "speed", second.alias("second")).join(
         levels, "trip_id").withColumn("bucket", bucket(F.col("second")))
     on = points.join(placed.withColumnRenamed("trip_no", "trip_id"), ["trip_id", "level", "bucket"]).where(
         (F.col("second") >= F.col("start")) & (F.col("second") < F.col("end")))
