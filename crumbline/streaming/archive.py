@@ -13,11 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crumbline.session import settle
 from crumbline.sinks.files import dynamic_overwrite, path_exists, read_parquet_or_empty
 
 ARCHIVE_COLUMNS = ("ingest_date", "msg_id", "publish_time", "payload")
 ARCHIVE_DDL = "ingest_date date, msg_id bigint, publish_time timestamp_ntz, payload string"
 
+# Ids with several copies that a batch may have for its other messages to stay where they are.
+COPIED_LIMIT = 4_000_000
+
+
+def distinct_messages(batch: DataFrame, limit: int = COPIED_LIMIT) -> DataFrame:
+    """The different rows of ``batch``. Few messages come more than once, so only the ids are shuffled to
+    find these, and then only their rows, unless there are more than ``limit`` such ids."""
+    copied = settle(batch.groupBy("msg_id").count().where(F.col("count") > 1).select("msg_id"))
+    if copied.count() > limit:
+        return batch.distinct()
+    marked = batch.join(F.broadcast(copied.withColumn("_copied", F.lit(True))), "msg_id", "left").select(
+        *batch.columns, (F.col("_copied").isNotNull() | F.col("msg_id").isNull()).alias("_copied"))
+    return marked.where(~F.col("_copied")).drop("_copied").unionByName(
+        marked.where("_copied").drop("_copied").distinct())
+
 
 def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: str,
                          batch_id: int) -> DataFrame:
@@ -27,8 +43,7 @@ def archive_new_messages(spark: SparkSession, batch: DataFrame, archive_path: st
     from the archive, so later steps of the batch do not recompute the source.
     """
     ids = (
-        batch.select("msg_id", "publish_time", "payload")
-        .distinct()
+        distinct_messages(batch.select("msg_id", "publish_time", "payload"))
         .withColumn("ingest_date", F.to_date("publish_time"))
     )
     new = ids

@@ -89,7 +89,7 @@ class BreadcrumbStreamLoad:
     def check(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Archive the batch's new messages, count their outcomes and return the checked records."""
         new = archive_new_messages(self.spark, batch, f"{self.root}/archive", batch_id)
-        decoded = crumbs.decode_crumb_messages(new)
+        decoded = crumbs.decode_distinct_messages(new)
         checked = validation.validate(decoded, self.roster_ids).withColumn(
             "reject_reason", F.when(F.col("decodable"), F.col("reject_reason")).otherwise("undecodable"))
         checked = self._write(checked, "checked", batch_id)
@@ -99,7 +99,8 @@ class BreadcrumbStreamLoad:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Bring all tables up to date with one micro-batch."""
         checked = self.check(batch, batch_id)
-        undecodable = checked.where(~F.col("decodable")).select("msg_id")
+        # Sent to the archived messages, the few ids keep all payloads from being moved.
+        undecodable = broadcast_if_small(checked.where(~F.col("decodable")).select("msg_id"))
         archived = self.spark.read.schema(f"{ARCHIVE_DDL}, batch_id int").parquet(f"{self.root}/archive").where(
             F.col("batch_id") == batch_id)
         self._write(archived.join(undecodable, "msg_id", "left_semi"), "quarantine", batch_id)
